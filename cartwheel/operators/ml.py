@@ -139,6 +139,10 @@ def fit_components(
         *[F.avg(F.col(embedding)[j]).alias(f"m{j}") for j in range(d)]
     ).first()
     mean = np.array([float(mean_row[f"m{j}"]) for j in range(d)])
+    if n < 2:
+        # One user: the centred vector is zero, every score is 0 and no
+        # variance exists to explain (MLlib needs two rows for a covariance).
+        return Components(mean, np.eye(d)[:, :k], [None] * k, k)
     model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
     vectors = _sign_fixed(model.pc.toArray())
     total = users.select(
