@@ -229,28 +229,49 @@ def refine_centres(
     return current
 
 
-def kmeans_centres(
+def _renumber(prediction: Column, order: list[int]) -> Column:
+    """Map MLlib's cluster index to the position of its centre in sorted order."""
+    out = F.lit(None).cast("int")
+    for new_index, old_index in enumerate(order):
+        out = F.when(prediction == F.lit(old_index), F.lit(new_index)).otherwise(out)
+    return out
+
+
+def cluster(
     df: DataFrame, feature_cols: list[str], k: int, seed: int, max_iter: int = 100
-) -> list[list[float]]:
-    """Seeded MLlib k-means centres in the space of ``feature_cols``."""
+) -> tuple[DataFrame, list[list[float]]]:
+    """Seeded k-means; returns ``df`` with ``cluster`` and the sorted centres.
+
+    MLlib fits the centres (k-means|| initialisation, Lloyd iterations to a
+    tight tolerance) and assigns each row to its nearest centre inside the
+    JVM.  One aggregate then checks that every centre equals the mean of
+    its members; if a row would still move, Lloyd rounds continue here
+    until the assignment is stable.  Clusters are numbered by their centres
+    in sorted order, and empty clusters are dropped.
+    """
     if k <= 1:
         row = df.agg(*[F.avg(c).alias(c) for c in feature_cols]).first()
-        return [[float(row[c]) for c in feature_cols]]
-    assembled = VectorAssembler(inputCols=feature_cols, outputCol="features").transform(df)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(
-        assembled
+        return df.withColumn("cluster", F.lit(0)), [[float(row[c]) for c in feature_cols]]
+    assembled = VectorAssembler(inputCols=feature_cols, outputCol="_features").transform(df)
+    model = KMeans(
+        k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_features", predictionCol="_pred"
+    ).fit(assembled)
+    predicted = model.transform(assembled).drop("_features")
+    rows = predicted.groupBy("_pred").agg(*[F.avg(c).alias(c) for c in feature_cols]).collect()
+    means = {r["_pred"]: [float(r[c]) for c in feature_cols] for r in rows}
+    fitted = [list(map(float, c)) for c in model.clusterCenters()]
+    stable = len(means) == len(fitted) and all(
+        math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        for p, m in means.items()
+        for a, b in zip(m, fitted[p])
     )
-    return [list(map(float, c)) for c in model.clusterCenters()]
-
-
-def cluster(
-    df: DataFrame, feature_cols: list[str], k: int, seed: int
-) -> tuple[Column, list[list[float]]]:
-    """Fit, refine and return (assignment column, sorted centres)."""
-    centres = kmeans_centres(df, feature_cols, k, seed)
+    if stable:
+        order = sorted(means, key=lambda p: means[p])
+        labelled = predicted.withColumn("cluster", _renumber(F.col("_pred"), order)).drop("_pred")
+        return labelled, [means[p] for p in order]
     points = [F.col(c) for c in feature_cols]
-    centres = refine_centres(df, points, centres)
-    return _nearest(points, centres), centres
+    centres = refine_centres(df, points, sorted(means.values()))
+    return df.withColumn("cluster", _nearest(points, centres)), centres
 
 
 def inertia(df: DataFrame, feature_cols: list[str], cluster_col: str = "cluster") -> DataFrame:

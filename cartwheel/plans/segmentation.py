@@ -66,10 +66,13 @@ def cluster_users(seg: Segmentation, k_max: int = ml.MAX_SEGMENTS, seed: int = m
         seg.centres = []
         return seg
     scaling = ml.fit_scaling(users, cols)
-    scaled = users.select("*", *[scaling.z(c).alias(f"z_{c}") for c in cols])
+    # Materialise the scaled features once: every k-means iteration and
+    # refinement round then reads plain columns instead of recomputing the
+    # component projections and z-scores.
+    scaled = users.select("*", *[scaling.z(c).alias(f"z_{c}") for c in cols]).checkpoint(eager=True)
     zcols = [f"z_{c}" for c in cols]
-    assign, centres = ml.cluster(scaled, zcols, min(k_max, n), seed)
-    seg.labelled = scaled.withColumn("cluster", assign).drop(*zcols)
+    clustered, centres = ml.cluster(scaled, zcols, min(k_max, n), seed)
+    seg.labelled = clustered.drop(*zcols)
     seg.centres = centres
     return seg
 
@@ -82,13 +85,15 @@ def pairwise_assignments(
     parts, centres = [], {}
     for name, a, b in ml.FEATURE_PAIRS:
         scaling = ml.fit_scaling(users, [a, b])
-        scaled = users.select("user_id", scaling.z(a).alias("za"), scaling.z(b).alias("zb"))
+        scaled = users.select(
+            "user_id", scaling.z(a).alias("za"), scaling.z(b).alias("zb")
+        ).checkpoint(eager=True)
         if n == 0:
             parts.append(scaled.select(F.lit(name).alias("pair"), "user_id", F.lit(0).alias("cluster")))
             continue
-        assign, c = ml.cluster(scaled, ["za", "zb"], min(k_max, n), seed)
+        clustered, c = ml.cluster(scaled, ["za", "zb"], min(k_max, n), seed)
         centres[name] = c
-        parts.append(scaled.select(F.lit(name).alias("pair"), "user_id", assign.alias("cluster"), "za", "zb"))
+        parts.append(clustered.select(F.lit(name).alias("pair"), "user_id", "cluster", "za", "zb"))
     if n == 0:
         return parts[0].limit(0), centres
     return reduce(DataFrame.unionByName, parts), centres

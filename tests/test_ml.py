@@ -64,8 +64,8 @@ def test_single_user_gets_cluster_zero(spark, users):
 def test_planted_groups_are_recovered(spark):
     rows = [(f"u{i}", float(10 * g + i % 3), float(g)) for g in range(3) for i in range(20)]
     df = spark.createDataFrame(rows, "user_id string, a double, b double")
-    assign, centres = ml.cluster(df, ["a", "b"], 3, seed=42)
-    got = df.select("user_id", "b", assign.alias("c")).groupBy("b").agg(F.countDistinct("c").alias("n")).collect()
+    clustered, centres = ml.cluster(df, ["a", "b"], 3, seed=42)
+    got = clustered.groupBy("b").agg(F.countDistinct("cluster").alias("n")).collect()
     assert all(r.n == 1 for r in got) and len(centres) == 3
 
 
