@@ -74,19 +74,22 @@ def cohort_activity(shoppers: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def week_offsets(shoppers: DataFrame, events: DataFrame) -> DataFrame:
-    """Per event of a known user: cohort, activity week and offset 0 to 7."""
+    """Per event of a known user: cohort, activity week and offset 0 to 7.
+
+    The horizon filter runs before the de-duplication by id, so the id
+    shuffle only carries events within eight weeks of their user's signup.
+    """
     users = signed_up_users(shoppers)
     per_event = (
         events.where(F.col("timestamp").isNotNull())
-        .select("id", "user_id", "timestamp")
-        .dropDuplicates(["id"])
-        .withColumn("activity_week", week_start("timestamp"))
+        .select("id", "user_id", week_start("timestamp").alias("activity_week"))
     )
     return (
         per_event.join(users, "user_id", "inner")
         .withColumn("week_number", week_offset("signup_date", "activity_week"))
         .where(F.col("week_number").between(0, LAST_WEEK))
         .select("id", "user_id", "cohort_month", "activity_week", "week_number")
+        .dropDuplicates(["id"])
     )
 
 

@@ -63,11 +63,12 @@ def weighted(u: Column, values: list, weights: list[float]) -> Column:
 
 def with_ordinal(df: DataFrame, key: str, name: str = "ordinal") -> DataFrame:
     """Add a dense ordinal 0..n-1 ordered by (bucket of key, key)."""
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(ORDINAL_BUCKETS)))
+    buckets = max(ORDINAL_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
     numbered = bucketed.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
     )
-    # One row per bucket: the running offset is a window over ORDINAL_BUCKETS rows.
+    # One row per bucket: the running offset is a window over that many rows.
     sizes = bucketed.groupBy("_bucket").agg(F.count("*").alias("_n"))
     offsets = sizes.select(
         "_bucket",
