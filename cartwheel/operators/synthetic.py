@@ -268,3 +268,60 @@ def generate_searches(
         F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
         "category",
     )
+
+
+def generate_users(
+    countries: DataFrame, n: int, seed: int = 42, as_of: str = DEFAULT_AS_OF, days: int = 365
+) -> DataFrame:
+    """n users: UUID-shaped ids, signup uniform over the ``days`` before as_of.
+
+    ``countries`` holds one row per country name to draw from uniformly.
+    """
+    spark = countries.sparkSession
+    names = with_ordinal(countries.select("country").dropDuplicates(), "country", "c_idx")
+    n_names = names.count()
+    if n <= 0 or n_names == 0:
+        return spark.createDataFrame([], "user_id string, signup_date timestamp_ntz, country string")
+    end = ntz_literal(as_of)
+    span_micros = days * 86_400 * 1_000_000
+    rows = spark.range(n).select(
+        F.col("id"),
+        pick(draw(seed, "country", F.col("id")), int(n_names)).alias("c_idx"),
+        F.timestamp_add(
+            "MICROSECOND", -F.floor(draw(seed, "signup", F.col("id")) * F.lit(span_micros)), end
+        ).alias("signup_date"),
+    )
+    return rows.join(F.broadcast(names), "c_idx").select(
+        _user_uuid(seed, F.col("id")).alias("user_id"), "signup_date", "country"
+    )
+
+
+def _user_uuid(seed: int, i: Column) -> Column:
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit("user"), i.cast("string")))
+    return F.concat_ws(
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+        F.substring(h, 17, 4), F.substring(h, 21, 12),
+    )
+
+
+def generate_products(price_ranges: DataFrame, n: int, seed: int = 42) -> DataFrame:
+    """n products: uniform category, price uniform in the category's range, 2 decimals.
+
+    ``price_ranges`` holds (category, low, high).  Ids are ``P`` and 8 hex
+    digits taken from the row number, so they never collide.
+    """
+    spark = price_ranges.sparkSession
+    cats = with_ordinal(price_ranges.select("category", "low", "high"), "category", "c_idx")
+    n_cats = cats.count()
+    if n <= 0 or n_cats == 0:
+        return spark.createDataFrame([], "product_id string, category string, price double")
+    rows = spark.range(n).select(
+        F.col("id"),
+        pick(draw(seed, "category", F.col("id")), int(n_cats)).alias("c_idx"),
+        draw(seed, "price", F.col("id")).alias("_u"),
+    )
+    return rows.join(F.broadcast(cats), "c_idx").select(
+        F.concat(F.lit("P"), F.lpad(F.lower(F.hex(F.col("id"))), 8, "0")).alias("product_id"),
+        "category",
+        F.round(F.col("low") + F.col("_u") * (F.col("high") - F.col("low")), 2).alias("price"),
+    )

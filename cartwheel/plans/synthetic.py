@@ -53,3 +53,32 @@ def run_generate_searches(
     return synthetic.generate_searches(
         search_vocabulary(spark, data_dir), read_products(spark, data_dir), users, bursts, seed, as_of
     )
+
+
+def run_generate_users(
+    spark: SparkSession,
+    data_dir: str,
+    n: int | None = None,
+    seed: int = 42,
+    as_of: str = synthetic.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Users drawn over the countries of the user export; as many as it holds by default."""
+    shoppers = read_shoppers(spark, data_dir)
+    countries = shoppers.where(F.col("country").isNotNull()).select("country")
+    size = n if n is not None else shoppers.select("user_id").distinct().count()
+    return synthetic.generate_users(countries, size, seed, as_of)
+
+
+def run_generate_products(
+    spark: SparkSession, data_dir: str, n: int | None = None, seed: int = 42
+) -> DataFrame:
+    """Products drawn over the catalogue's categories and their observed price ranges."""
+    products = read_products(spark, data_dir)
+    ranges = (
+        products.where(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
+        .where(F.col("low").isNotNull())
+    )
+    size = n if n is not None else products.count()
+    return synthetic.generate_products(ranges, size, seed)

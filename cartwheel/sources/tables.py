@@ -39,3 +39,17 @@ def read_user_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "query_vectors")
+
+
+def read_search_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Search documents exported as Parquet or JSON Lines, with the declared schema.
+
+    A JSON document without a click list reads as a NULL list, as the
+    original store returned a missing field.
+    """
+    reader = spark.read.schema(schemas.USER_SEARCHES)
+    if fmt == "json":
+        return reader.json(path)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    raise ValueError(f"unsupported search export format: {fmt}")

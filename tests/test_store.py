@@ -81,3 +81,18 @@ def test_jdbc_extract_independent_of_ranges(spark, small_dir):
     b = jdbc.read_events(spark, url, num_partitions=7, lower_bound=100, upper_bound=200)
     assert a.count() == b.count() == events.count()
     assert a.exceptAll(b).count() == 0
+
+
+def test_search_export_reads_json_lines(spark, out_dir):
+    from cartwheel.sources.tables import read_search_export
+
+    # Made-up documents; the second has no click list field at all.
+    path = f"{out_dir}/docs.jsonl"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"user_id": "u1", "search_query": "jeans", "clicked_product_ids": ["p1", "p1"], '
+                 '"timestamp": "2024-03-01T10:00:00.123456", "category": "Clothing"}\n')
+        fh.write('{"user_id": "u2", "search_query": "café", "timestamp": "2024-03-02T10:00:00", '
+                 '"category": "Food"}\n')
+    rows = {r.user_id: r for r in read_search_export(spark, path, "json").collect()}
+    assert rows["u1"].clicked_product_ids == ["p1", "p1"]
+    assert rows["u2"].clicked_product_ids is None and rows["u2"].search_query == "café"

@@ -48,3 +48,24 @@ def test_ordinal_is_dense(spark):
     df = spark.range(1000).select(F.col("id").cast("string").alias("k"))
     got = sorted(r.o for r in synthetic.with_ordinal(df, "k", "o").collect())
     assert got == list(range(1000))
+
+
+def test_generated_users_and_products(spark, data_dir):
+    users = jobs.run_generate_users(spark, data_dir, n=2_000, seed=11)
+    assert users.count() == 2_000 == users.select("user_id").distinct().count()
+    end = F.lit("2025-03-01 00:00:00").cast("timestamp_ntz")
+    start = F.lit("2024-03-01 00:00:00").cast("timestamp_ntz")
+    assert users.where(~F.col("signup_date").between(start, end)).count() == 0
+    countries = read_shoppers(spark, data_dir).select("country")
+    assert users.join(countries, "country", "left_anti").count() == 0
+    prods = jobs.run_generate_products(spark, data_dir, n=500, seed=11)
+    assert prods.select("product_id").distinct().count() == 500
+    assert prods.where(~F.col("product_id").rlike("^P[0-9a-f]{8}$")).count() == 0
+    ranges = read_products(spark, data_dir).groupBy("category").agg(
+        F.min("price").alias("lo"), F.max("price").alias("hi")
+    )
+    outside = prods.join(ranges, "category").where(
+        (F.col("price") < F.col("lo") - 0.005) | (F.col("price") > F.col("hi") + 0.005)
+    )
+    assert outside.count() == 0
+    assert prods.exceptAll(jobs.run_generate_products(spark, data_dir, n=500, seed=11)).count() == 0
