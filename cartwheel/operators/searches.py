@@ -7,15 +7,13 @@ searches, and heavy searchers make far more documents than others.  All
 per-user figures therefore start from one partial aggregate on
 (user_id, category, search_query): the promoted query collapses to one row
 per user and task before any shuffle, and the vector lookup joins that
-aggregate rather than every document.  The three per-user branches (counts,
-category map, mean vector) reuse the same shuffle output (Spark's exchange
-reuse), so the log is scanned and shuffled once.
+aggregate rather than every document.  Counts, the category map and the
+mean vector then come out of one aggregation chain, so the log is scanned
+once.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,25 +126,6 @@ def category_counts_from(fine: DataFrame) -> DataFrame:
     )
 
 
-def mean_embedding_from(fine: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Per user with a matched document: weighted mean of query vectors.
-
-    Each (user, query) pair is weighted by its number of documents, so the
-    result equals the plain mean over documents with repeats weighing more.
-    """
-    per_query = (
-        fine.where(F.col("search_query").isNotNull())
-        .groupBy("user_id", "search_query")
-        .agg(F.sum("docs").cast("double").alias("w"))
-    )
-    matched = per_query.join(vectors.select("search_query", "embedding"), "search_query", "inner")
-    return matched.groupBy("user_id").agg(
-        vector_to_array(
-            Summarizer.mean(array_to_vector(F.col("embedding")), F.col("w"))
-        ).alias("embedding")
-    )
-
-
 def user_category_counts(searches: DataFrame) -> DataFrame:
     return category_counts_from(fine_counts(searches)).select("user_id", "category_counts")
 
@@ -156,9 +135,13 @@ def main_category(searches: DataFrame) -> DataFrame:
 
 
 def user_mean_embedding(searches: DataFrame, vectors: DataFrame) -> DataFrame:
-    fine = fine_counts(searches)
-    users = fine.select("user_id").distinct()
-    return users.join(mean_embedding_from(fine, vectors), "user_id", "left")
+    return user_features(searches, vectors).select("user_id", "embedding")
+
+
+def vector_length(vectors: DataFrame) -> int:
+    """Length of the query vectors (one small aggregate over the vector table)."""
+    row = vectors.agg(F.max(F.size("embedding")).alias("d")).first()
+    return int(row["d"] or 0)
 
 
 def user_features(searches: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -166,26 +149,50 @@ def user_features(searches: DataFrame, vectors: DataFrame) -> DataFrame:
 
     searches counts documents with a non-null query; clicks sums click-list
     lengths; click_ratio = clicks / searches (NULL for 0 searches).
+
+    The whole row comes from one aggregation chain: (user, category, query)
+    counts join the vector table, then (user, category), then user.  The
+    mean vector is carried as per-element weighted sums, which add up
+    exactly across the levels, so the log is scanned and shuffled once.
     """
-    fine = fine_counts(searches)
-    behaviour = fine.groupBy("user_id").agg(
-        F.coalesce(
-            F.sum(F.when(F.col("search_query").isNotNull(), F.col("docs"))), F.lit(0)
-        ).alias("searches"),
+    d = vector_length(vectors)
+    emb = F.col("embedding")
+    fine = fine_counts(searches).join(
+        vectors.select("search_query", "embedding"), "search_query", "left"
+    )
+    matched = F.when(emb.isNotNull(), F.col("docs"))
+    per_category = fine.groupBy("user_id", "category").agg(
+        F.sum("docs").alias("n"),
+        F.sum(F.when(F.col("search_query").isNotNull(), F.col("docs"))).alias("nq"),
+        F.sum("clicks").alias("clicks"),
+        F.sum(matched).alias("w"),
+        *[F.sum(F.col("docs") * emb[j]).alias(f"s{j}") for j in range(d)],
+    )
+    named = F.col("category").isNotNull()
+    per_user = per_category.groupBy("user_id").agg(
+        F.coalesce(F.sum("nq"), F.lit(0)).cast("long").alias("searches"),
         F.sum("clicks").cast("long").alias("clicks"),
+        _category_map(
+            F.collect_list(F.when(named, F.struct(F.col("category"), F.col("n"))))
+        ).alias("category_counts"),
+        F.coalesce(
+            F.min(F.when(named, F.struct((-F.col("n")).alias("neg_n"), F.col("category"))))[
+                "category"
+            ],
+            F.lit(UNKNOWN_CATEGORY),
+        ).alias("main_category"),
+        F.sum("w").alias("w"),
+        *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)],
     )
-    return (
-        behaviour.join(category_counts_from(fine), "user_id", "inner")
-        .join(mean_embedding_from(fine, vectors), "user_id", "left")
-        .select(
-            "user_id",
-            F.col("searches").cast("long").alias("searches"),
-            "clicks",
-            F.try_divide(F.col("clicks").cast("double"), F.col("searches")).alias("click_ratio"),
-            "category_counts",
-            "main_category",
-            "embedding",
-        )
+    mean = F.array(*[F.col(f"s{j}") / F.col("w") for j in range(d)]) if d else F.array()
+    return per_user.select(
+        "user_id",
+        "searches",
+        "clicks",
+        F.try_divide(F.col("clicks").cast("double"), F.col("searches")).alias("click_ratio"),
+        "category_counts",
+        "main_category",
+        F.when(F.col("w") > 0, mean.cast("array<double>")).alias("embedding"),
     )
 
 
