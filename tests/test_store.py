@@ -96,3 +96,24 @@ def test_search_export_reads_json_lines(spark, out_dir):
     rows = {r.user_id: r for r in read_search_export(spark, path, "json").collect()}
     assert rows["u1"].clicked_product_ids == ["p1", "p1"]
     assert rows["u2"].clicked_product_ids is None and rows["u2"].search_query == "café"
+
+
+def test_weekly_layout_keeps_a_users_week_in_one_file(spark, small_dir, out_dir):
+    stored = layouts.write_weekly_layout(
+        spark, read_shop_events(spark, small_dir), f"{out_dir}/w2", "weekly_files_test"
+    )
+    files = stored.select("week", "user_id", F.input_file_name().alias("f"))
+    spread = files.groupBy("week", "user_id").agg(F.countDistinct("f").alias("n"))
+    assert spread.where(F.col("n") > 1).count() == 0
+
+
+def test_purchase_layout_files_follow_product_order(spark, small_dir, out_dir):
+    layouts.write_purchase_layout(spark, read_shop_events(spark, small_dir), f"{out_dir}/p2", "typed_order_test")
+    rows = layouts.read_event_type(spark, "typed_order_test", "viewed").select(
+        "product_id", "id", F.input_file_name().alias("f")
+    )
+    ranges = sorted(
+        (r.f, r.lo, r.hi) for r in rows.groupBy("f").agg(F.min("product_id").alias("lo"), F.max("product_id").alias("hi")).collect()
+    )
+    for (_, _, hi), (_, lo, _) in zip(ranges, ranges[1:]):
+        assert hi <= lo
