@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from cartwheel.functions.dates import month_label, week_offset, week_start
 from cartwheel.operators.kpis import PURCHASE, money, price_as_decimal
@@ -150,34 +149,62 @@ def approx_cohort_retention_counts(
     )
 
 
+def cohort_rows(counts: DataFrame) -> DataFrame:
+    """One row per cohort with ``weeks``: the 8 active-user counts, zero-filled.
+
+    A single aggregate per cohort replaces a grid join: the cohort's counts
+    are gathered (at most eight small structs) and laid out by offset.
+    """
+    gathered = counts.groupBy("cohort_month").agg(
+        F.collect_list(F.struct("week_number", "active_users")).alias("cells")
+    )
+    weeks = F.transform(
+        F.sequence(F.lit(0), F.lit(LAST_WEEK)),
+        lambda w: F.coalesce(
+            F.aggregate(
+                F.filter("cells", lambda c: c["week_number"] == w),
+                F.lit(None).cast("long"),
+                lambda acc, c: F.coalesce(acc, F.lit(0).cast("long")) + c["active_users"],
+            ),
+            F.lit(0).cast("long"),
+        ),
+    )
+    return gathered.select("cohort_month", weeks.alias("weeks"))
+
+
+def _long_form(rows: DataFrame, with_pct: bool) -> DataFrame:
+    cells = rows.select("cohort_month", F.posexplode("weeks").alias("week_number", "active_users"))
+    cols = [
+        "cohort_month",
+        F.col("week_number").cast("int").alias("week_number"),
+        F.col("active_users").cast("long").alias("active_users"),
+    ]
+    if with_pct:
+        week0 = F.nullif(F.col("weeks")[0], F.lit(0))
+        pct = F.try_divide(F.col("active_users").cast("double") * F.lit(100.0), week0)
+        cells = rows.select(
+            "cohort_month", "weeks", F.posexplode("weeks").alias("week_number", "active_users")
+        ).withColumn("retention_pct", pct)
+        cols.append("retention_pct")
+    return cells.select(*cols)
+
+
 def zero_filled(counts: DataFrame) -> DataFrame:
     """Eight rows (weeks 0..7) for every cohort present in ``counts``."""
-    grid = counts.select("cohort_month").distinct().select(
-        "cohort_month", F.explode(F.sequence(F.lit(0), F.lit(LAST_WEEK))).alias("week_number")
-    )
-    return grid.join(counts, ["cohort_month", "week_number"], "left").na.fill(0, ["active_users"])
+    return _long_form(cohort_rows(counts), with_pct=False)
 
 
 def retention_matrix(shoppers: DataFrame, events: DataFrame) -> DataFrame:
-    return zero_filled(retention_active_counts(shoppers, events)).select(
-        "cohort_month", "week_number", F.col("active_users").cast("long").alias("active_users")
-    )
+    return zero_filled(retention_active_counts(shoppers, events))
 
 
-def add_retention_pct(matrix: DataFrame) -> DataFrame:
-    """retention_pct = 100 * active / week-0 active; NULL without week-0 actives."""
-    by_cohort = Window.partitionBy("cohort_month")
-    week0 = F.max(F.when(F.col("week_number") == 0, F.col("active_users"))).over(by_cohort)
-    return matrix.withColumn(
-        "retention_pct",
-        F.try_divide(F.col("active_users").cast("double") * F.lit(100.0), F.nullif(week0, F.lit(0))),
-    )
+def percentages_from_counts(counts: DataFrame) -> DataFrame:
+    """Zero-filled long form with retention_pct, from one per-cohort aggregate."""
+    return _long_form(cohort_rows(counts), with_pct=True)
 
 
 def retention_percentages(shoppers: DataFrame, events: DataFrame) -> DataFrame:
-    return add_retention_pct(retention_matrix(shoppers, events)).select(
-        "cohort_month", "week_number", "active_users", "retention_pct"
-    )
+    return percentages_from_counts(retention_active_counts(shoppers, events))
 
 
 def week7(percentages: DataFrame) -> DataFrame:
@@ -226,7 +253,7 @@ def best_cohort(shoppers: DataFrame, events: DataFrame) -> DataFrame:
 
 def retention_grid(shoppers: DataFrame, events: DataFrame) -> DataFrame:
     """The cohort report's grid: zero-filled counts, cohort size and percentage."""
-    pct = add_retention_pct(retention_matrix(shoppers, events))
+    pct = percentages_from_counts(retention_active_counts(shoppers, events))
     return with_cohort_size(pct, shoppers).select(
         "cohort_month", "week_number", "active_users", "total_users", "retention_pct"
     )
