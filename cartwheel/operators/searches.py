@@ -22,7 +22,7 @@ from cartwheel.functions.text import click_count, parse_local_datetime
 
 DOC_COLUMNS = ["user_id", "search_query", "clicked_product_ids", "timestamp", "category"]
 UNKNOWN_CATEGORY = "unknown"
-# The original search read returned at most this many documents.
+# Default size of a capped search read (search_row_cap).
 DEFAULT_ROW_CAP = 10_000
 DEFAULT_AS_OF = "2025-03-01 00:00:00"
 DEFAULT_LOOKBACK_DAYS = 30

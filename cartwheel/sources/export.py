@@ -57,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def flattened_search_rows(raw: DataFrame) -> DataFrame:
-    """Valid documents, click list as its length, timestamp as original text."""
+    """Valid documents, click list as its length, timestamp as its exported text."""
     return raw.where(parse_local_datetime("timestamp").isNotNull()).select(
         "user_id",
         "search_query",

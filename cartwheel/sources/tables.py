@@ -44,8 +44,8 @@ def read_query_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_search_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Search documents exported as Parquet or JSON Lines, with the declared schema.
 
-    A JSON document without a click list reads as a NULL list, as the
-    original store returned a missing field.
+    A JSON document without a click list reads as a NULL list, the same as a
+    missing field in the Parquet export.
     """
     reader = spark.read.schema(schemas.USER_SEARCHES)
     if fmt == "json":
