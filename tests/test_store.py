@@ -117,3 +117,14 @@ def test_purchase_layout_files_follow_product_order(spark, small_dir, out_dir):
     )
     for (_, _, hi), (_, lo, _) in zip(ranges, ranges[1:]):
         assert hi <= lo
+
+
+def test_read_sql_runs_in_the_database(spark, small_dir):
+    events, _ = store.accepted_events(spark, small_dir)
+    url = "jdbc:derby:memory:sql_test;create=true"
+    jdbc.load_events(events, url)
+    got = jdbc.read_sql(
+        spark, url, 'SELECT "event_type", COUNT(*) AS "n" FROM events GROUP BY "event_type"'
+    )
+    expected = {r.event_type: r["count"] for r in events.groupBy("event_type").count().collect()}
+    assert {r.event_type: r.n for r in got.collect()} == expected
