@@ -1,4 +1,4 @@
-"""Shop KPIs: weekly active users and purchase revenue.
+"""Shop KPIs: weekly active users, purchase revenue and the purchase funnel.
 
 Plans, as Catalyst builds them:
 
@@ -110,6 +110,44 @@ def weekly_revenue_per_category(events: DataFrame, products: DataFrame) -> DataF
     )
 
 
+FUNNEL_STEPS = ["viewed", "add-to-cart", "purchased"]
+
+
+def funnel_conversion(events: DataFrame, products: DataFrame) -> DataFrame:
+    """Users at each funnel step per Monday week and category, with step rates.
+
+    Only the exact step types count.  Rows are first reduced to distinct
+    (week, category, step, user), a partial aggregate that collapses the
+    heaviest account; the per-cell counts are then plain sums.
+    """
+    steps = (
+        events.where(F.col("timestamp").isNotNull() & F.col("event_type").isin(FUNNEL_STEPS))
+        .select("user_id", "event_type", "product_id", week_start("timestamp").alias("week"))
+        .join(products.select("product_id", "category"), "product_id", "inner")
+        .select("week", "category", "event_type", "user_id")
+        .distinct()
+    )
+    counts = steps.groupBy("week", "category").agg(
+        *[
+            F.count_if(F.col("event_type") == F.lit(step)).alias(name)
+            for step, name in zip(FUNNEL_STEPS, ["viewers", "carters", "purchasers"])
+        ]
+    )
+    return counts.select(
+        "week",
+        "category",
+        "viewers",
+        "carters",
+        "purchasers",
+        F.try_divide(F.col("carters").cast("double"), F.nullif(F.col("viewers"), F.lit(0))).alias(
+            "view_to_cart"
+        ),
+        F.try_divide(F.col("purchasers").cast("double"), F.nullif(F.col("carters"), F.lit(0))).alias(
+            "cart_to_purchase"
+        ),
+    )
+
+
 def kpi_cells(weekly: DataFrame, revenue: DataFrame) -> DataFrame:
     """Both KPI results as (kpi, bucket, value) rows."""
     wau = weekly.select(
@@ -173,3 +211,21 @@ UNION ALL
 SELECT 'revenue_per_category', category, total_revenue
 FROM ({REVENUE_PER_CATEGORY_SQL}) r
 """
+
+FUNNEL_CONVERSION_SQL = """
+SELECT week, category,
+       COUNT(*) FILTER (WHERE event_type = 'viewed') AS viewers,
+       COUNT(*) FILTER (WHERE event_type = 'add-to-cart') AS carters,
+       COUNT(*) FILTER (WHERE event_type = 'purchased') AS purchasers,
+       COUNT(*) FILTER (WHERE event_type = 'add-to-cart')::DOUBLE
+         / NULLIF(COUNT(*) FILTER (WHERE event_type = 'viewed'), 0) AS view_to_cart,
+       COUNT(*) FILTER (WHERE event_type = 'purchased')::DOUBLE
+         / NULLIF(COUNT(*) FILTER (WHERE event_type = 'add-to-cart'), 0) AS cart_to_purchase
+FROM (
+  SELECT DISTINCT CAST(date_trunc('week', e."timestamp") AS DATE) AS week, p.category,
+         e.event_type, e.user_id
+  FROM shop_events e JOIN products p ON e.product_id = p.product_id
+  WHERE e."timestamp" IS NOT NULL AND e.event_type IN ('viewed', 'add-to-cart', 'purchased')
+) s
+GROUP BY week, category
+"""
