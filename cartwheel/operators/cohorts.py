@@ -281,6 +281,43 @@ def cohort_revenue(shoppers: DataFrame, events: DataFrame, products: DataFrame)
     )
 
 
+REPEAT_WINDOWS_WEEKS = [1, 4, 8]
+
+
+def repeat_purchase_rate(shoppers: DataFrame, events: DataFrame) -> DataFrame:
+    """Per cohort: purchasers, and the share buying again within 1, 4 and 8 weeks.
+
+    A repeat is a purchase strictly later than the user's first purchase;
+    the gap runs from the first to the earliest such purchase.  No user's
+    purchase list is gathered: the first purchase is a partial aggregate,
+    purchases are joined back to it (the heavy account is split by AQE's
+    skew handling), and the earliest later purchase is another aggregate.
+    """
+    users = signed_up_users(shoppers).select("user_id", "cohort_month")
+    purchases = (
+        events.where((F.col("event_type") == F.lit(PURCHASE)) & F.col("timestamp").isNotNull())
+        .select("id", "user_id", "timestamp")
+        .dropDuplicates(["id"])
+        .join(users.select("user_id"), "user_id", "left_semi")
+    )
+    first = purchases.groupBy("user_id").agg(F.min("timestamp").alias("first_ts"))
+    second = (
+        purchases.join(first, "user_id")
+        .where(F.col("timestamp") > F.col("first_ts"))
+        .groupBy("user_id")
+        .agg(F.min("timestamp").alias("second_ts"))
+    )
+    gap = F.timestamp_diff("SECOND", F.col("first_ts"), F.col("second_ts"))
+    per_user = first.join(second, "user_id", "left").join(users, "user_id")
+    return per_user.groupBy("cohort_month").agg(
+        F.count("*").alias("purchasers"),
+        *[
+            (F.count_if(gap <= F.lit(w * 7 * 86400)) / F.count("*")).alias(f"repeat_{w}w")
+            for w in REPEAT_WINDOWS_WEEKS
+        ],
+    )
+
+
 # Reference SQL (DuckDB) over the raw feeds registered as views.
 _USERS_SQL = """
 SELECT DISTINCT user_id, signup_date, strftime(signup_date, '%Y-%m') AS cohort_month
@@ -383,3 +420,22 @@ FROM (
 ) t WHERE week_number BETWEEN 0 AND 7
 GROUP BY 1, 2
 """
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT e.id, e.user_id, e."timestamp" FROM shop_events e
+  WHERE e.event_type = 'purchased' AND e."timestamp" IS NOT NULL
+    AND e.user_id IN (SELECT user_id FROM ({_USERS_SQL}) u)
+),
+f AS (SELECT user_id, MIN("timestamp") AS first_ts FROM p GROUP BY user_id),
+s AS (
+  SELECT p.user_id, MIN(p."timestamp") AS second_ts
+  FROM p JOIN f USING (user_id) WHERE p."timestamp" > f.first_ts GROUP BY p.user_id
+)
+SELECT u.cohort_month, COUNT(*) AS purchasers,
+       COUNT(*) FILTER (WHERE epoch(s.second_ts - f.first_ts) <= 604800) / COUNT(*) AS repeat_1w,
+       COUNT(*) FILTER (WHERE epoch(s.second_ts - f.first_ts) <= 4 * 604800) / COUNT(*) AS repeat_4w,
+       COUNT(*) FILTER (WHERE epoch(s.second_ts - f.first_ts) <= 8 * 604800) / COUNT(*) AS repeat_8w
+FROM f LEFT JOIN s USING (user_id) JOIN ({_USERS_SQL}) u USING (user_id)
+GROUP BY u.cohort_month
+"""

@@ -67,6 +67,10 @@ def run_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_revenue(shoppers, events, read_products(spark, data_dir))
 
 
+def run_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.repeat_purchase_rate(*_feeds(spark, data_dir))
+
+
 def run_cohort_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the retention grid and its side tables; return the grid.
 
