@@ -95,7 +95,7 @@ class Components:
         for i in range(n_out):
             if i < self.k:
                 terms = [
-                    (emb[j] - F.lit(float(self.mean[j]))) * F.lit(float(self.vectors[j, i]))
+                    (F.get(emb, j) - F.lit(float(self.mean[j]))) * F.lit(float(self.vectors[j, i]))
                     for j in range(self.vectors.shape[0])
                 ]
                 expr = terms[0]
@@ -136,7 +136,7 @@ def fit_components(
     if k == 0:
         return Components(np.zeros(d), np.zeros((d, 0)), [], 0)
     mean_row = users.select(
-        *[F.avg(F.col(embedding)[j]).alias(f"m{j}") for j in range(d)]
+        *[F.avg(F.get(F.col(embedding), j)).alias(f"m{j}") for j in range(d)]
     ).first()
     mean = np.array([float(mean_row[f"m{j}"]) for j in range(d)])
     if n < 2:
@@ -146,7 +146,7 @@ def fit_components(
     model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
     vectors = _sign_fixed(model.pc.toArray())
     total = users.select(
-        sum(F.var_pop(F.col(embedding)[j]) for j in range(d)).alias("t")
+        sum(F.var_pop(F.get(F.col(embedding), j)) for j in range(d)).alias("t")
     ).first()["t"]
     if total is None or total <= 0:
         ratios: list[float | None] = [None] * k

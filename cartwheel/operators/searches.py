@@ -166,7 +166,7 @@ def user_features(searches: DataFrame, vectors: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("search_query").isNotNull(), F.col("docs"))).alias("nq"),
         F.sum("clicks").alias("clicks"),
         F.sum(matched).alias("w"),
-        *[F.sum(F.col("docs") * emb[j]).alias(f"s{j}") for j in range(d)],
+        *[F.sum(F.col("docs") * F.get(emb, j)).alias(f"s{j}") for j in range(d)],
     )
     named = F.col("category").isNotNull()
     per_user = per_category.groupBy("user_id").agg(
