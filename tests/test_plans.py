@@ -45,3 +45,37 @@ def test_retention_joins_user_weeks_not_events(spark, data_dir):
     events_scan = plan.index("ReadSchema: struct<user_id:string,timestamp:timestamp_ntz>")
     assert events_scan > 0
     assert "Window" not in plan
+
+
+def test_weekly_layout_saves_the_pair_shuffle(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from cartwheel.operators import kpis
+    from cartwheel.sources import layouts
+    from cartwheel.sources.tables import read_shop_events
+    from tests.helpers import diff_rows, rows_of
+
+    events = read_shop_events(spark, small_dir)
+    layouts.write_weekly_layout(spark, events, str(tmp_path / "w"), "weekly_plan_test")
+    from_layout = layouts.weekly_active_users_from_layout(spark, "weekly_plan_test")
+    assert diff_rows(rows_of(from_layout), rows_of(kpis.weekly_active_users(events))) is None
+    raw_plan = plan_text(kpis.weekly_active_users(events))
+    layout_plan = plan_text(layouts.weekly_active_users_from_layout(spark, "weekly_plan_test"))
+    assert layout_plan.count("Exchange") < raw_plan.count("Exchange")
+    one_week = layouts.weekly_active_users_from_layout(
+        spark, "weekly_plan_test", dt.date(2024, 1, 8), dt.date(2024, 1, 8)
+    )
+    assert "PartitionFilters: [isnotnull(week" in plan_text(one_week)
+
+
+def test_purchase_layout_revenue_matches(spark, small_dir, tmp_path):
+    from cartwheel.operators import kpis
+    from cartwheel.sources import layouts
+    from cartwheel.sources.tables import read_products, read_shop_events
+    from tests.helpers import diff_rows, rows_of
+
+    events = read_shop_events(spark, small_dir)
+    products = read_products(spark, small_dir)
+    layouts.write_purchase_layout(spark, events, str(tmp_path / "p"), "typed_plan_test")
+    got = layouts.revenue_from_layout(spark, "typed_plan_test", products)
+    assert diff_rows(rows_of(got), rows_of(kpis.revenue_per_category(events, products))) is None
