@@ -78,7 +78,9 @@ def run_cohort_report(spark: SparkSession, data_dir: str, output_dir: str | None
     cohort are read from the written grid, so the event feed is scanned once.
     """
     out = output_dir or new_work_dir(spark, "cohort_report")
-    grid_path = store.write_table(cohorts.retention_grid(*_feeds(spark, data_dir)), f"{out}/retention_grid")
+    # At most eight rows per cohort month: the report order is a small sort.
+    grid = cohorts.retention_grid(*_feeds(spark, data_dir)).orderBy("cohort_month", "week_number")
+    grid_path = store.write_table(grid, f"{out}/retention_grid")
     grid = store.publish(spark, "retention_grid", grid_path)
     store.write_table(cohorts.retention_summary_from(grid), f"{out}/retention_summary")
     store.write_table(cohorts.retention_trend_from(grid), f"{out}/retention_trend")
