@@ -41,7 +41,7 @@ FEATURE_EXPORT_SCHEMA = (
 
 
 def _writer(df: DataFrame, path: str) -> None:
-    w = df.write.mode("overwrite")
+    w = df.write.mode("errorifexists")
     for k, v in CSV_OPTIONS.items():
         if v is not None:
             w = w.option(k, v)

@@ -43,9 +43,9 @@ def append_to_store(spark: SparkSession, raw: DataFrame, table: str, path: str)
 
 
 def write_typed_searches(raw: DataFrame, path: str, quarantine_path: str) -> DataFrame:
-    """Replace the typed search table; quarantine unreadable documents."""
-    valid_searches(raw).write.mode("overwrite").parquet(path)
-    invalid_searches(raw).write.mode("overwrite").parquet(quarantine_path)
+    """Write the typed search table; quarantine unreadable documents."""
+    valid_searches(raw).write.parquet(path)
+    invalid_searches(raw).write.parquet(quarantine_path)
     return raw.sparkSession.read.parquet(path)
 
 

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> str:
-    """Write ``df`` as a Parquet table at ``path``."""
+    """Write ``df`` as a Parquet table at ``path``.
+
+    By default an existing table at ``path`` is an error, never replaced;
+    jobs whose purpose is to replace a table pass ``mode="overwrite"``.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

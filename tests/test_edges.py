@@ -16,6 +16,7 @@ def ts(text: str) -> dt.datetime:
 
 @pytest.fixture(scope="module")
 def shop(spark):
+    # Made-up users, products and events for the test.
     users = spark.createDataFrame(
         [
             ("u1", ts("2024-01-01 00:00:00"), "A"),  # exactly Monday midnight
