@@ -82,20 +82,20 @@ def pairwise_assignments(
 ) -> tuple[DataFrame, dict[str, list[list[float]]]]:
     """(pair, user_id, cluster) for each feature pair, clustered separately."""
     n = users.count()
+    if n == 0:
+        empty = users.sparkSession.createDataFrame(
+            [], "pair string, user_id string, cluster int, za double, zb double"
+        )
+        return empty, {}
     parts, centres = [], {}
     for name, a, b in ml.FEATURE_PAIRS:
         scaling = ml.fit_scaling(users, [a, b])
         scaled = users.select(
             "user_id", scaling.z(a).alias("za"), scaling.z(b).alias("zb")
         ).checkpoint(eager=True)
-        if n == 0:
-            parts.append(scaled.select(F.lit(name).alias("pair"), "user_id", F.lit(0).alias("cluster")))
-            continue
         clustered, c = ml.cluster(scaled, ["za", "zb"], min(k_max, n), seed)
         centres[name] = c
         parts.append(clustered.select(F.lit(name).alias("pair"), "user_id", "cluster", "za", "zb"))
-    if n == 0:
-        return parts[0].limit(0), centres
     return reduce(DataFrame.unionByName, parts), centres
 
 

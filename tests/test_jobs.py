@@ -52,3 +52,20 @@ def test_report_tables_are_registered(spark, data_dir, out_dir):
     listing = {r.table_name: r.rows for r in reports.run_report_tables(spark, data_dir, output_dir=out_dir).collect()}
     assert {"retention_grid", "segment_profiles", "pair_cluster_stats", "explained_variance"} <= set(listing)
     assert spark.sql("SELECT COUNT(*) FROM retention_grid").first()[0] == listing["retention_grid"]
+
+
+def test_segmentation_with_no_vector_matches(spark, tmp_path):
+    from cartwheel import schemas
+
+    # Made-up search log whose queries have no vectors.
+    folder = str(tmp_path / "feeds")
+    spark.createDataFrame(
+        [("u1", "zzz", ["p1"], "2025-02-20T10:00:00", "Books"), ("u2", "yyy", [], "2025-02-21T10:00:00", "Toys")],
+        schemas.USER_SEARCHES,
+    ).write.parquet(f"{folder}/user_searches.parquet")
+    spark.createDataFrame([("laptop", [1.0, 0.0])], schemas.QUERY_VECTORS).write.parquet(
+        f"{folder}/query_vectors.parquet"
+    )
+    out = segmentation.run_segment_users(spark, folder, output_dir=str(tmp_path / "out"))
+    assert out.count() == 0
+    assert segmentation.run_pairwise_clusters(spark, folder).count() == 0
