@@ -47,3 +47,16 @@ def test_partitioning_does_not_matter(spark, small_dir, baseline, parts):
     got = _results(spark, small_dir, parts)
     for name, rows in got.items():
         assert diff_rows(rows, baseline[name]) is None, name
+
+
+def test_approximate_retention_counts_within_bound(spark, data_dir):
+    from cartwheel.sources.tables import read_shop_events, read_shoppers
+
+    events, shoppers = read_shop_events(spark, data_dir), read_shoppers(spark, data_dir)
+    exact = {(r.cohort_month, r.week_number): r for r in cohorts.cohort_retention_counts(shoppers, events).collect()}
+    approx = {(r.cohort_month, r.week_number): r for r in cohorts.approx_cohort_retention_counts(shoppers, events).collect()}
+    assert approx.keys() == exact.keys()
+    for key, row in exact.items():
+        n = row.active_users
+        assert abs(approx[key].active_users - n) <= (1 if n < 100 else 0.05 * n)
+        assert approx[key].total_users == row.total_users

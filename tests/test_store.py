@@ -128,3 +128,22 @@ def test_read_sql_runs_in_the_database(spark, small_dir):
     )
     expected = {r.event_type: r["count"] for r in events.groupBy("event_type").count().collect()}
     assert {r.event_type: r.n for r in got.collect()} == expected
+
+
+def test_feature_export_json_parses_back(spark, small_dir, out_dir):
+    import json
+    import math
+
+    from cartwheel.plans import segmentation
+
+    features = segmentation.user_feature_table(spark, small_dir)
+    back = {r.user_id: r for r in export.export_user_features_csv(features, f"{out_dir}/f").collect()}
+    for row in features.collect():
+        got = back[row.user_id]
+        assert json.loads(got.category_counts) == dict(row.category_counts or {})
+        assert list(json.loads(got.category_counts)) == sorted(json.loads(got.category_counts))
+        if row.embedding is None:
+            assert got.embedding is None
+        else:
+            vec = json.loads(got.embedding)
+            assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=0.0) for a, b in zip(vec, row.embedding))
