@@ -274,26 +274,29 @@ def cluster(
     return df.withColumn("cluster", _nearest(points, centres)), centres
 
 
-def inertia(df: DataFrame, feature_cols: list[str], cluster_col: str = "cluster") -> DataFrame:
-    """Per cluster: size, member means and sum of squared distances to them.
+def inertia(
+    df: DataFrame, feature_cols: list[str], group_cols: list[str] | str = "cluster"
+) -> DataFrame:
+    """Per group: size, member means and sum of squared distances to them.
 
-    The member means hold one row per cluster (at most k), so joining them
-    back is a broadcast by construction.
+    The member means hold one row per group (a cluster, or a pair and
+    cluster), so joining them back is a broadcast by construction.
     """
-    means = df.groupBy(cluster_col).agg(
+    keys = [group_cols] if isinstance(group_cols, str) else list(group_cols)
+    means = df.groupBy(*keys).agg(
         F.count("*").alias("users"), *[F.avg(c).alias(f"mean_{c}") for c in feature_cols]
     )
     sq = [(F.col(c) - F.col(f"mean_{c}")) * (F.col(c) - F.col(f"mean_{c}")) for c in feature_cols]
     dist = sq[0]
     for t in sq[1:]:
         dist = dist + t
-    per_cluster = (
-        df.select(cluster_col, *feature_cols)
-        .join(F.broadcast(means), cluster_col, "inner")
-        .groupBy(cluster_col)
+    per_group = (
+        df.select(*keys, *feature_cols)
+        .join(F.broadcast(means), keys, "inner")
+        .groupBy(*keys)
         .agg(F.sum(dist).alias("inertia"))
     )
-    return means.join(per_cluster, cluster_col, "inner")
+    return means.join(per_group, keys, "inner")
 
 
 def cluster_centers(labelled: DataFrame, feature_cols: list[str] = BEHAVIOUR_FEATURES) -> DataFrame:

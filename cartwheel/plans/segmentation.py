@@ -100,11 +100,9 @@ def pairwise_assignments(
 
 
 def pair_inertia(scaled_assignments: DataFrame) -> DataFrame:
-    per_cluster = ml.inertia(scaled_assignments.withColumnRenamed("cluster", "c").withColumn(
-        "cluster", F.struct("pair", "c")), ["za", "zb"])
-    return per_cluster.groupBy(F.col("cluster.pair").alias("pair")).agg(
-        F.sum("inertia").alias("inertia")
-    )
+    """Total within-cluster squared distance (scaled units) of each pair."""
+    per_cluster = ml.inertia(scaled_assignments, ["za", "zb"], ["pair", "cluster"])
+    return per_cluster.groupBy("pair").agg(F.sum("inertia").alias("inertia"))
 
 
 def pairwise_analysis_tables(users: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import embeddings
@@ -69,3 +70,24 @@ def test_segmentation_with_no_vector_matches(spark, tmp_path):
     out = segmentation.run_segment_users(spark, folder, output_dir=str(tmp_path / "out"))
     assert out.count() == 0
     assert segmentation.run_pairwise_clusters(spark, folder).count() == 0
+
+
+def test_pairwise_analysis_inertia_matches_assignments(spark, data_dir):
+    from cartwheel.operators import ml
+
+    users = segmentation.segmentable(segmentation.user_feature_table(spark, data_dir))
+    assigned, stats = segmentation.pairwise_analysis_tables(users)
+    pdf = users.toPandas().set_index("user_id")
+    labels = assigned.toPandas()
+    total_users = len(pdf)
+    for name, a, b in ml.FEATURE_PAIRS:
+        rows = [r for r in stats.collect() if r.pair == name]
+        assert sum(r.users for r in rows) == total_users
+        z = pdf[[a, b]].astype(float)
+        z = (z - z.mean()) / z.std(ddof=0)
+        lab = labels[labels.pair == name].set_index("user_id").cluster
+        expected = 0.0
+        for c in lab.unique():
+            part = z.loc[lab[lab == c].index]
+            expected += float(((part - part.mean()) ** 2).to_numpy().sum())
+        assert rows[0].inertia == pytest.approx(expected, rel=1e-9)
