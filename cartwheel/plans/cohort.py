@@ -15,59 +15,73 @@ def _feeds(spark: SparkSession, data_dir: str):
 
 
 def run_user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user with a signup time, labelled with the signup month."""
     return cohorts.user_cohorts(read_shoppers(spark, data_dir))
 
 
 def run_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per signup month, active or not."""
     return cohorts.cohort_sizes(read_shoppers(spark, data_dir))
 
 
 def run_week_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of known users with their week offset (0-7) since signup."""
     return cohorts.week_offsets(*_feeds(spark, data_dir))
 
 
 def run_user_activity_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per known user and calendar week with any event."""
     return cohorts.user_activity_weeks(*_feeds(spark, data_dir))
 
 
 def run_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users per signup month and calendar week."""
     return cohorts.cohort_activity(*_feeds(spark, data_dir))
 
 
 def run_cohort_retention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active users per cohort and week offset 0-7, with cohort size."""
     return cohorts.cohort_retention_counts(*_feeds(spark, data_dir))
 
 
 def run_approx_cohort_retention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention counts with HLL estimates of active users."""
     return cohorts.approx_cohort_retention_counts(*_feeds(spark, data_dir))
 
 
 def run_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled active-user counts, eight week offsets per active cohort."""
     return cohorts.retention_matrix(*_feeds(spark, data_dir))
 
 
 def run_retention_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users per week offset as a percentage of week-0 actives."""
     return cohorts.retention_percentages(*_feeds(spark, data_dir))
 
 
 def run_retention_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, median and maximum week-7 retention over cohorts."""
     return cohorts.retention_summary(*_feeds(spark, data_dir))
 
 
 def run_retention_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean retention percentage over cohorts for each week offset."""
     return cohorts.retention_trend(*_feeds(spark, data_dir))
 
 
 def run_best_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cohort with the highest week-7 retention (earliest on ties)."""
     return cohorts.best_cohort(*_feeds(spark, data_dir))
 
 
 def run_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchasers and revenue per cohort and week offset 0-7."""
     shoppers, events = _feeds(spark, data_dir)
     return cohorts.cohort_revenue(shoppers, events, read_products(spark, data_dir))
 
 
 def run_repeat_purchase_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cohort, the share of purchasers buying again within 1, 4 and 8 weeks."""
     return cohorts.repeat_purchase_rate(*_feeds(spark, data_dir))
 
 

@@ -37,6 +37,7 @@ def run_report_tables(
     days: int = searches.DEFAULT_LOOKBACK_DAYS,
     output_dir: str | None = None,
 ) -> DataFrame:
+    """Write the cohort, segment and pair report tables; list them with row counts."""
     out = output_dir or new_work_dir(spark, "reports")
     cohort.run_cohort_report(spark, data_dir, output_dir=out)
     segmentation.run_segment_users(spark, data_dir, as_of=as_of, days=days, output_dir=out)

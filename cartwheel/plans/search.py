@@ -17,32 +17,39 @@ def run_recent_searches(
     as_of: str = searches.DEFAULT_AS_OF,
     days: int = searches.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
+    """Valid search documents in the lookback window ending at ``as_of``."""
     return searches.recent_searches(search_documents(spark, data_dir), as_of, days).select(
         "user_id", "search_query", "clicked_product_ids", "timestamp", "category"
     )
 
 
 def run_flatten_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid search documents with the click list replaced by its length."""
     return searches.flatten_searches(search_documents(spark, data_dir))
 
 
 def run_distinct_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct query texts of the valid search log."""
     return searches.distinct_queries(search_documents(spark, data_dir))
 
 
 def run_user_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, searches per category as a map."""
     return searches.user_category_counts(search_documents(spark, data_dir))
 
 
 def run_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the most searched category ('unknown' if none)."""
     return searches.main_category(search_documents(spark, data_dir))
 
 
 def run_attach_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid search document with the vector of its exact query text."""
     return searches.attach_embeddings(search_documents(spark, data_dir), read_query_vectors(spark, data_dir))
 
 
 def run_user_mean_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the mean query vector of all their searches."""
     return searches.user_mean_embedding(
         search_documents(spark, data_dir), read_query_vectors(spark, data_dir)
     )
@@ -57,8 +64,10 @@ def run_user_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def run_search_row_cap(spark: SparkSession, data_dir: str, cap: int = searches.DEFAULT_ROW_CAP) -> DataFrame:
+    """At most ``cap`` valid search documents."""
     return searches.search_row_cap(search_documents(spark, data_dir), cap)
 
 
 def run_category_search_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches, clicks, click ratio and users per search category."""
     return searches.category_search_stats(search_documents(spark, data_dir))

@@ -122,32 +122,38 @@ def pairwise_analysis_tables(users: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population z-scores of searches, clicks and click ratio per user."""
     users = segmentable(user_feature_table(spark, data_dir))
     return ml.standardize(users, ml.BEHAVIOUR_FEATURES, keep=["user_id"])
 
 
 def run_reduce_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five centred principal-component scores per user."""
     seg = with_components(segmentable(user_feature_table(spark, data_dir)))
     return seg.users.select("user_id", *segments.PC_COLUMNS)
 
 
 def run_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance share of each kept principal component, with running total."""
     comps = ml.fit_components(segmentable(user_feature_table(spark, data_dir)))
     return ml.explained_variance(spark, comps)
 
 
 def run_cluster_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means segment (k <= 5) of each searching user."""
     seg = cluster_users(with_components(segmentable(user_feature_table(spark, data_dir))))
     return seg.labelled.select("user_id", "cluster")
 
 
 def run_pairwise_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-way k-means cluster of each user for each behaviour-feature pair."""
     users = segmentable(user_feature_table(spark, data_dir))
     assigned, _ = pairwise_assignments(users)
     return assigned.select("pair", "user_id", "cluster")
 
 
 def run_pairwise_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per pair and cluster: size, raw means and spreads, top categories, inertia."""
     out = output_dir or new_work_dir(spark, "pairwise_analysis")
     users = segmentable(user_feature_table(spark, data_dir))
     assigned, stats = pairwise_analysis_tables(users)

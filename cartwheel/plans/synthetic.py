@@ -17,6 +17,7 @@ def run_generate_events(
     seed: int = 42,
     as_of: str = synthetic.DEFAULT_AS_OF,
 ) -> DataFrame:
+    """``n`` seeded events, uniform in user, product and time."""
     return synthetic.generate_events(
         read_shoppers(spark, data_dir), read_products(spark, data_dir), n, seed, as_of
     )
@@ -25,6 +26,7 @@ def run_generate_events(
 def run_generate_churn_events(
     spark: SparkSession, data_dir: str, seed: int = 42, as_of: str = synthetic.DEFAULT_AS_OF
 ) -> DataFrame:
+    """Seeded events from the weekly churn model."""
     return synthetic.generate_churn_events(
         read_shoppers(spark, data_dir), read_products(spark, data_dir), seed, as_of
     )
@@ -50,6 +52,7 @@ def run_generate_searches(
     seed: int = 42,
     as_of: str = synthetic.DEFAULT_AS_OF,
 ) -> DataFrame:
+    """A seeded search log of category bursts with clicks."""
     return synthetic.generate_searches(
         search_vocabulary(spark, data_dir), read_products(spark, data_dir), users, bursts, seed, as_of
     )
