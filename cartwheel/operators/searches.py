@@ -14,6 +14,7 @@ once.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -223,6 +224,66 @@ def category_search_stats(searches: DataFrame) -> DataFrame:
     )
 
 
+def fold_query_udf():
+    """A pandas UDF: query text in NFC form, lower case, white space collapsed.
+
+    Spark has no built-in Unicode normalisation, so this is a vectorised
+    Python helper; callers apply it to distinct query texts only.  It is
+    built inside this factory so that it ships to the Python workers by
+    value and needs nothing but the standard library there.
+    """
+
+    @F.pandas_udf("string")
+    def fold_query(texts: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return texts.map(
+            lambda t: None if t is None else " ".join(unicodedata.normalize("NFC", t).lower().split())
+        )
+
+    return fold_query
+
+
+def query_normalisation_coverage(searches: DataFrame, vectors: DataFrame) -> DataFrame:
+    """How many searches reach a vector exactly, and how many after folding the text.
+
+    Searches are first reduced to distinct query texts with counts (the
+    promoted query collapses map-side), so the Python folding runs once per
+    distinct text, not once per search.
+    """
+    fold_query = fold_query_udf()
+    texts = (
+        searches.where(F.col("search_query").isNotNull())
+        .groupBy("search_query")
+        .agg(F.count("*").alias("n"))
+    )
+    exact = vectors.select("search_query", F.lit(True).alias("exact"))
+    folded_keys = (
+        vectors.select(fold_query("search_query").alias("key")).distinct().withColumn("folded", F.lit(True))
+    )
+    flagged = (
+        texts.join(exact, "search_query", "left")
+        .withColumn("key", fold_query("search_query"))
+        .join(folded_keys, "key", "left")
+    )
+    totals = flagged.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("searches"),
+        F.coalesce(F.sum(F.when(F.col("exact"), F.col("n"))), F.lit(0)).alias("exact_matches"),
+        F.coalesce(F.sum(F.when(F.col("folded"), F.col("n"))), F.lit(0)).alias("folded_matches"),
+    )
+    return totals.select(
+        F.col("searches").cast("long"),
+        F.col("exact_matches").cast("long"),
+        F.col("folded_matches").cast("long"),
+        F.try_divide(F.col("exact_matches").cast("double"), F.nullif(F.col("searches"), F.lit(0))).alias(
+            "exact_share"
+        ),
+        F.try_divide(F.col("folded_matches").cast("double"), F.nullif(F.col("searches"), F.lit(0))).alias(
+            "folded_share"
+        ),
+    )
+
+
 # Reference SQL (DuckDB) over the raw feeds registered as views.
 VALID_SEARCHES_SQL = r"""
 SELECT user_id, search_query, clicked_product_ids,
@@ -317,3 +378,20 @@ SELECT category, COUNT(search_query) AS searches,
        COUNT(DISTINCT user_id) AS users
 FROM ({VALID_SEARCHES_SQL}) s WHERE category IS NOT NULL GROUP BY 1
 """
+
+QUERY_NORMALISATION_COVERAGE_SQL = f"""
+WITH s AS (SELECT search_query, COUNT(*) AS n FROM ({VALID_SEARCHES_SQL}) v
+           WHERE search_query IS NOT NULL GROUP BY 1),
+k AS (SELECT DISTINCT trim(regexp_replace(lower(nfc_normalize(search_query)), '\\s+', ' ', 'g')) AS key
+      FROM query_vectors)
+SELECT SUM(n) AS searches,
+       COALESCE(SUM(n) FILTER (WHERE s.search_query IN (SELECT search_query FROM query_vectors)), 0)
+         AS exact_matches,
+       COALESCE(SUM(n) FILTER (WHERE trim(regexp_replace(lower(nfc_normalize(s.search_query)), '\\s+', ' ', 'g'))
+                                IN (SELECT key FROM k)), 0) AS folded_matches,
+       COALESCE(SUM(n) FILTER (WHERE s.search_query IN (SELECT search_query FROM query_vectors)), 0)
+         / NULLIF(SUM(n), 0) AS exact_share,
+       COALESCE(SUM(n) FILTER (WHERE trim(regexp_replace(lower(nfc_normalize(s.search_query)), '\\s+', ' ', 'g'))
+                                IN (SELECT key FROM k)), 0) / NULLIF(SUM(n), 0) AS folded_share
+FROM s
+"""

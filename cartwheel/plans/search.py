@@ -71,3 +71,10 @@ def run_search_row_cap(spark: SparkSession, data_dir: str, cap: int = searches.D
 def run_category_search_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches, clicks, click ratio and users per search category."""
     return searches.category_search_stats(search_documents(spark, data_dir))
+
+
+def run_query_normalisation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of searches whose query has a vector exactly, and after folding the text."""
+    return searches.query_normalisation_coverage(
+        search_documents(spark, data_dir), read_query_vectors(spark, data_dir)
+    )

@@ -194,3 +194,24 @@ def test_histogram_puts_maximum_in_last_bin(spark):
     got = {r.bin: r.users for r in segments.search_frequency_histogram(labelled, 5).collect()}
     # lo = 1, hi = 11, width = 2: 1 and 2 in bin 0, 5 in bin 2, the maximum in bin 4.
     assert got == {0: 2, 2: 1, 4: 1}
+
+
+def test_query_folding_coverage(spark):
+    # Made-up variant spellings of vocabulary phrases.
+    docs = spark.createDataFrame(
+        [
+            ("u1", "kettlebell", None, "2024-03-01T00:00:00", "Sports"),
+            ("u1", " Kettlebell  ", None, "2024-03-01T00:00:00", "Sports"),
+            ("u2", "café beans", None, "2024-03-01T00:00:00", "Food"),
+            ("u2", "yoga\tmat", None, "2024-03-01T00:00:00", "Sports"),
+            ("u3", "kettlebel", None, "2024-03-01T00:00:00", "Sports"),
+            ("u3", None, None, "2024-03-01T00:00:00", "Sports"),
+        ],
+        schemas.USER_SEARCHES,
+    )
+    vectors = spark.createDataFrame(
+        [("kettlebell", [1.0]), ("café beans", [2.0]), ("yoga mat", [3.0])], schemas.QUERY_VECTORS
+    )
+    r = searches.query_normalisation_coverage(searches.valid_searches(docs), vectors).first()
+    assert (r.searches, r.exact_matches, r.folded_matches) == (5, 1, 4)
+    assert r.folded_share == pytest.approx(0.8)
