@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import searches
+from cartwheel.operators import conversion, searches
 from cartwheel.plans.segmentation import search_documents
 from cartwheel.session import new_work_dir
 from cartwheel.sources import store
-from cartwheel.sources.tables import read_query_vectors
+from cartwheel.sources.tables import read_products, read_query_vectors, read_shop_events
 
 
 def run_recent_searches(
@@ -78,3 +78,10 @@ def run_query_normalisation_coverage(spark: SparkSession, data_dir: str) -> Data
     return searches.query_normalisation_coverage(
         search_documents(spark, data_dir), read_query_vectors(spark, data_dir)
     )
+
+
+def run_search_to_purchase_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and week, the share of searchers who buy in that category within 7 days."""
+    return conversion.search_to_purchase_conversion(
+        search_documents(spark, data_dir), read_shop_events(spark, data_dir), read_products(spark, data_dir)
+    )

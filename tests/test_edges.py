@@ -215,3 +215,32 @@ def test_query_folding_coverage(spark):
     r = searches.query_normalisation_coverage(searches.valid_searches(docs), vectors).first()
     assert (r.searches, r.exact_matches, r.folded_matches) == (5, 1, 4)
     assert r.folded_share == pytest.approx(0.8)
+
+
+def test_search_conversion_window_edges(spark):
+    from cartwheel.operators import conversion
+
+    # Made-up searches and purchases around the 7-day window's edges.
+    docs = spark.createDataFrame(
+        [
+            ("a", "kettlebell", None, "2024-03-04T10:00:00", "Sports"),
+            ("b", "kettlebell", None, "2024-03-04T10:00:00", "Sports"),
+            ("c", "kettlebell", None, "2024-03-04T10:00:00", "Sports"),
+            ("d", "novel", None, "2024-03-05T10:00:00", "Books"),
+        ],
+        schemas.USER_SEARCHES,
+    )
+    products = spark.createDataFrame([("p1", "Sports", 10.0), ("p2", "Books", 5.0)], schemas.PRODUCTS)
+    rows = [
+        (1, "a", "purchased", "p1", "2024-03-11 10:00:00"),  # exactly 7 days later: converts
+        (2, "b", "purchased", "p1", "2024-03-11 10:00:01"),  # one second late
+        (3, "b", "purchased", "p1", "2024-03-04 09:00:00"),  # before the search
+        (4, "c", "purchased", "p2", "2024-03-05 10:00:00"),  # other category
+        (5, "d", "purchased", "p2", "2024-03-05 10:00:01"),  # same day, after: converts
+    ]
+    events = spark.createDataFrame([(i, u, t, p, ts(s), ts(s)) for i, u, t, p, s in rows], schemas.SHOP_EVENTS)
+    got = {
+        r.category: (r.searchers, r.converters)
+        for r in conversion.search_to_purchase_conversion(searches.valid_searches(docs), events, products).collect()
+    }
+    assert got == {"Sports": (3, 1), "Books": (1, 1)}
