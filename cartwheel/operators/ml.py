@@ -178,21 +178,26 @@ def explained_variance(spark, components: Components) -> DataFrame:
 
 
 def _nearest(points: list[Column], centres: list[list[float]]) -> Column:
-    """0-based index of the nearest centre (squared Euclidean), ties to lower."""
-    dists = []
-    for c in centres:
-        terms = [(p - F.lit(float(x))) * (p - F.lit(float(x))) for p, x in zip(points, c)]
-        expr = terms[0]
-        for t in terms[1:]:
-            expr = expr + t
-        dists.append(expr)
-    if len(dists) == 1:
+    """0-based index of the nearest centre (squared Euclidean), ties to lower.
+
+    The centres enter as one array constant and the distances are array
+    functions over it, so the generated code is the same whatever the
+    centre values: each refinement round reuses the compiled plan instead
+    of compiling new code with the centres inlined.
+    """
+    if len(centres) == 1:
         return F.lit(0)
-    best = F.least(*dists)
-    pick = F.lit(len(dists) - 1)
-    for i in range(len(dists) - 2, -1, -1):
-        pick = F.when(dists[i] == best, F.lit(i)).otherwise(pick)
-    return pick.cast("int")
+    matrix = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
+    point = F.array(*[p.cast("double") for p in points])
+    dists = F.transform(
+        matrix,
+        lambda centre: F.aggregate(
+            F.zip_with(point, centre, lambda a, b: (a - b) * (a - b)),
+            F.lit(0.0),
+            lambda acc, x: acc + x,
+        ),
+    )
+    return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
 def _member_means(
@@ -245,8 +250,8 @@ def cluster(
     MLlib fits the centres (k-means|| initialisation, Lloyd iterations to a
     tight tolerance) and assigns each row to its nearest centre inside the
     JVM.  One aggregate then checks that every centre equals the mean of
-    its members; if a row would still move, Lloyd rounds continue here
-    until the assignment is stable.  Clusters are numbered by their centres
+    its members; if not, exact Lloyd rounds continue here (one aggregate of
+    at most k rows each) until the assignment is stable.  Clusters are numbered by their centres
     in sorted order, and empty clusters are dropped.
     """
     if k <= 1:

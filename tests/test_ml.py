@@ -81,3 +81,21 @@ def test_cluster_centres_inertia_sums_to_total(spark):
         part = z[pdf.cluster == c]
         total += float(((part - part.mean()) ** 2).to_numpy().sum())
     assert sum(r.inertia for r in out) == pytest.approx(total)
+
+
+def test_refinement_from_poor_centres_reaches_a_stable_partition(spark):
+    rows = [(float(x), float(y)) for x in range(6) for y in (0, 10)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    points = [F.col("a"), F.col("b")]
+    centres = ml.refine_centres(df, points, [[0.0, 0.0], [0.5, 0.0], [5.0, 5.0]])
+    pdf = df.select("a", "b", ml._nearest(points, centres).alias("c")).toPandas()
+    x = pdf[["a", "b"]].to_numpy()
+    for c, centre in enumerate(centres):
+        assert np.allclose(x[pdf.c == c].mean(axis=0), centre)
+    d = ((x[:, None, :] - np.array(centres)[None, :, :]) ** 2).sum(axis=2)
+    assert (d[np.arange(len(x)), pdf.c.to_numpy()] <= d.min(axis=1) + 1e-12).all()
+
+
+def test_nearest_breaks_ties_to_the_lower_centre(spark):
+    df = spark.createDataFrame([(1.0,)], "a double")
+    assert df.select(ml._nearest([F.col("a")], [[0.0], [2.0]]).alias("c")).first().c == 0
