@@ -135,19 +135,19 @@ def fit_components(
     k = min(max_components, n, d)
     if k == 0:
         return Components(np.zeros(d), np.zeros((d, 0)), [], 0)
-    mean_row = users.select(
-        *[F.avg(F.get(F.col(embedding), j)).alias(f"m{j}") for j in range(d)]
+    # Means and the total variance in one pass over the users.
+    moments = users.select(
+        *[F.avg(F.get(F.col(embedding), j)).alias(f"m{j}") for j in range(d)],
+        sum(F.var_pop(F.get(F.col(embedding), j)) for j in range(d)).alias("t"),
     ).first()
-    mean = np.array([float(mean_row[f"m{j}"]) for j in range(d)])
+    mean = np.array([float(moments[f"m{j}"]) for j in range(d)])
+    total = moments["t"]
     if n < 2:
         # One user: the centred vector is zero, every score is 0 and no
         # variance exists to explain (MLlib needs two rows for a covariance).
         return Components(mean, np.eye(d)[:, :k], [None] * k, k)
     model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
     vectors = _sign_fixed(model.pc.toArray())
-    total = users.select(
-        sum(F.var_pop(F.get(F.col(embedding), j)) for j in range(d)).alias("t")
-    ).first()["t"]
     if total is None or total <= 0:
         ratios: list[float | None] = [None] * k
     else:
