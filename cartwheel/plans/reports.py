@@ -27,6 +27,7 @@ REPORT_TABLES = [
     "pair_assignments",
     "pair_cluster_stats",
     "explained_variance",
+    "segment_centres",
 ]
 
 

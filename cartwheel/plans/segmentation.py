@@ -205,6 +205,7 @@ def run_segment_users(
     store.write_table(assigned, f"{out}/pair_assignments")
     store.write_table(stats, f"{out}/pair_cluster_stats")
     store.write_table(ml.explained_variance(spark, seg.components), f"{out}/explained_variance")
+    store.write_table(ml.cluster_centers(labelled), f"{out}/segment_centres")
     result = labelled.join(F.broadcast(names.select("cluster", "segment_name")), "cluster").select(
         *columns
     )

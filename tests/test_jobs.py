@@ -51,7 +51,9 @@ def test_model_encoder_runs_a_stub_model(spark):
 
 def test_report_tables_are_registered(spark, data_dir, out_dir):
     listing = {r.table_name: r.rows for r in reports.run_report_tables(spark, data_dir, output_dir=out_dir).collect()}
-    assert {"retention_grid", "segment_profiles", "pair_cluster_stats", "explained_variance"} <= set(listing)
+    assert {
+        "retention_grid", "segment_profiles", "pair_cluster_stats", "explained_variance", "segment_centres"
+    } <= set(listing)
     assert spark.sql("SELECT COUNT(*) FROM retention_grid").first()[0] == listing["retention_grid"]
 
 
