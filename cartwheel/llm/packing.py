@@ -134,7 +134,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             batch["offset"] = row["offset"].to_numpy() + ahead % each * batch["length"]
             yield batch
 
-    ranked = pieces.join(ranks, ["length", "part"]).drop("part")
+    columns = [c for c in pieces.columns if c != "part"]
+    ranked = pieces.join(ranks, ["length", "part"]).select(*columns, "before")
     kept = [f for f in ranked.schema if f.name not in ("before", "nth")]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
     return ranked.mapInPandas(place, f"{schema}, sequence_id bigint, offset bigint")
