@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A local date-time as the search store exports it: date, a literal 'T',
 # time, and an optional fraction of one to six digits; no zone.
-LOCAL_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+LOCAL_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def parse_local_datetime(text: Column | str) -> Column:
@@ -24,4 +24,4 @@ def parse_local_datetime(text: Column | str) -> Column:
 def click_count(ids: Column | str) -> Column:
     """Number of entries of a click list, repeats counted; 0 when missing."""
     c = F.col(ids) if isinstance(ids, str) else ids
-    return F.coalesce(F.size(c), F.lit(0)).cast("int")
+    return F.when(c.isNotNull(), F.size(c)).otherwise(F.lit(0)).cast("int")

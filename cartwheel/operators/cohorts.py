@@ -307,12 +307,12 @@ def repeat_purchase_rate(shoppers: DataFrame, events: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.min("timestamp").alias("second_ts"))
     )
-    gap = F.timestamp_diff("SECOND", F.col("first_ts"), F.col("second_ts"))
+    within = lambda weeks: F.col("second_ts") <= F.col("first_ts") + F.expr(f"INTERVAL '{7 * weeks}' DAY")
     per_user = first.join(second, "user_id", "left").join(users, "user_id")
     return per_user.groupBy("cohort_month").agg(
         F.count("*").alias("purchasers"),
         *[
-            (F.count_if(gap <= F.lit(w * 7 * 86400)) / F.count("*")).alias(f"repeat_{w}w")
+            (F.count_if(within(w)) / F.count("*")).alias(f"repeat_{w}w")
             for w in REPEAT_WINDOWS_WEEKS
         ],
     )

@@ -116,35 +116,25 @@ FUNNEL_STEPS = ["viewed", "add-to-cart", "purchased"]
 def funnel_conversion(events: DataFrame, products: DataFrame) -> DataFrame:
     """Users at each funnel step per Monday week and category, with step rates.
 
-    Only the exact step types count.  Rows are first reduced to distinct
-    (week, category, step, user), a partial aggregate that collapses the
-    heaviest account; the per-cell counts are then plain sums.
+    Only the exact step types count.  A rate is the share of a step's users who
+    also took the next step in the same week and category, so it is 1 at most.
+    Rows are first reduced to one per (week, category, user), a partial
+    aggregate that collapses the heaviest account.
     """
-    steps = (
+    names = ["viewers", "carters", "purchasers"]
+    users = (
         events.where(F.col("timestamp").isNotNull() & F.col("event_type").isin(FUNNEL_STEPS))
         .select("user_id", "event_type", "product_id", week_start("timestamp").alias("week"))
         .join(products.select("product_id", "category"), "product_id", "inner")
-        .select("week", "category", "event_type", "user_id")
-        .distinct()
+        .groupBy("week", "category", "user_id")
+        .agg(*[F.bool_or(F.col("event_type") == F.lit(step)).alias(name) for step, name in zip(FUNNEL_STEPS, names)])
     )
-    counts = steps.groupBy("week", "category").agg(
-        *[
-            F.count_if(F.col("event_type") == F.lit(step)).alias(name)
-            for step, name in zip(FUNNEL_STEPS, ["viewers", "carters", "purchasers"])
-        ]
-    )
-    return counts.select(
-        "week",
-        "category",
-        "viewers",
-        "carters",
-        "purchasers",
-        F.try_divide(F.col("carters").cast("double"), F.nullif(F.col("viewers"), F.lit(0))).alias(
-            "view_to_cart"
-        ),
-        F.try_divide(F.col("purchasers").cast("double"), F.nullif(F.col("carters"), F.lit(0))).alias(
-            "cart_to_purchase"
-        ),
+    both = lambda a, b: F.count_if(F.col(a) & F.col(b)).cast("double")
+    rate = lambda a, b: F.try_divide(both(a, b), F.nullif(F.count_if(F.col(a)), F.lit(0)))
+    return users.groupBy("week", "category").agg(
+        *[F.count_if(F.col(name)).alias(name) for name in names],
+        rate("viewers", "carters").alias("view_to_cart"),
+        rate("carters", "purchasers").alias("cart_to_purchase"),
     )
 
 
@@ -214,18 +204,18 @@ FROM ({REVENUE_PER_CATEGORY_SQL}) r
 
 FUNNEL_CONVERSION_SQL = """
 SELECT week, category,
-       COUNT(*) FILTER (WHERE event_type = 'viewed') AS viewers,
-       COUNT(*) FILTER (WHERE event_type = 'add-to-cart') AS carters,
-       COUNT(*) FILTER (WHERE event_type = 'purchased') AS purchasers,
-       COUNT(*) FILTER (WHERE event_type = 'add-to-cart')::DOUBLE
-         / NULLIF(COUNT(*) FILTER (WHERE event_type = 'viewed'), 0) AS view_to_cart,
-       COUNT(*) FILTER (WHERE event_type = 'purchased')::DOUBLE
-         / NULLIF(COUNT(*) FILTER (WHERE event_type = 'add-to-cart'), 0) AS cart_to_purchase
+       COUNT(*) FILTER (WHERE v) AS viewers,
+       COUNT(*) FILTER (WHERE c) AS carters,
+       COUNT(*) FILTER (WHERE b) AS purchasers,
+       COUNT(*) FILTER (WHERE v AND c)::DOUBLE / NULLIF(COUNT(*) FILTER (WHERE v), 0) AS view_to_cart,
+       COUNT(*) FILTER (WHERE c AND b)::DOUBLE / NULLIF(COUNT(*) FILTER (WHERE c), 0) AS cart_to_purchase
 FROM (
-  SELECT DISTINCT CAST(date_trunc('week', e."timestamp") AS DATE) AS week, p.category,
-         e.event_type, e.user_id
+  SELECT CAST(date_trunc('week', e."timestamp") AS DATE) AS week, p.category, e.user_id,
+         bool_or(e.event_type = 'viewed') AS v, bool_or(e.event_type = 'add-to-cart') AS c,
+         bool_or(e.event_type = 'purchased') AS b
   FROM shop_events e JOIN products p ON e.product_id = p.product_id
   WHERE e."timestamp" IS NOT NULL AND e.event_type IN ('viewed', 'add-to-cart', 'purchased')
+  GROUP BY ALL
 ) s
 GROUP BY week, category
 """

@@ -36,7 +36,7 @@ FEATURE_PAIRS = [
     ("searches_vs_click_ratio", "searches", "click_ratio"),
     ("clicks_vs_click_ratio", "clicks", "click_ratio"),
 ]
-MAX_REFINE_ROUNDS = 50
+MAX_REFINE_ROUNDS = 1000
 
 
 # ---------------------------------------------------------------- scaling
@@ -231,7 +231,7 @@ def refine_centres(
         ):
             return updated
         current = updated
-    return current
+    raise RuntimeError(f"centres still move after {MAX_REFINE_ROUNDS} rounds of refinement")
 
 
 def _renumber(prediction: Column, order: list[int]) -> Column:

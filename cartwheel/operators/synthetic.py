@@ -32,7 +32,7 @@ DEFAULT_EVENTS = 1_000_000
 DEFAULT_SEARCH_USERS = 1_000
 DEFAULT_BURSTS = 10
 SEARCH_WINDOW_DAYS = 30
-ORDINAL_BUCKETS = 64
+ORDINAL_BUCKETS = 1024
 _UNIT = float(2**53)
 
 
@@ -63,8 +63,7 @@ def weighted(u: Column, values: list, weights: list[float]) -> Column:
 
 def with_ordinal(df: DataFrame, key: str, name: str = "ordinal") -> DataFrame:
     """Add a dense ordinal 0..n-1 ordered by (bucket of key, key)."""
-    buckets = max(ORDINAL_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(ORDINAL_BUCKETS)))
     numbered = bucketed.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(key)) - 1
     )
