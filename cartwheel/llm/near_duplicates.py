@@ -5,7 +5,10 @@ least 0.8, and a group is everything that links connect.  Each document gets
 256 minima.  Their values form bands for finding candidates; of each minimum
 only the lowest bit is kept, packed, to estimate the similarity of candidates
 by bit counts.  Unlike minima share that bit half of the time, which the
-estimate corrects.  What may be similar enough is confirmed on the full sets.
+estimate corrects.  A second sketch holds, for 1024 slots, whether an odd number
+of shingles falls into each; slots that differ between two documents are a lower
+bound on the shingles that only one of them has.  What may still be similar
+enough is confirmed on the full sets.
 
 No group is ever paired up in full.  Equal sets are one representative.  Each
 representative is first compared with the most similar of its buckets' leaders,
@@ -41,6 +44,9 @@ BLOCK = 1 << 14
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, size=(2, MINIMA), dtype=np.uint64)
 MULTIPLIERS, OFFSETS = _SEEDS[0] | np.uint64(1), _SEEDS[1]
 BITS = [f"bits_{i}" for i in range(MINIMA // 64)]
+SLOTS = 1024
+ODD = [f"odd_{i}" for i in range(SLOTS // 64)]
+SKETCHES = ["n_shingles", *BITS, *ODD]
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -71,8 +77,14 @@ def minima(shingles: np.ndarray) -> np.ndarray:
     return (least ^ (least >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(7)
 
 
+def odd_slots(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each slot: whether an odd number of shingles falls into it."""
+    counts = np.bincount((shingles % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def sign(docs: DataFrame, words: int) -> DataFrame:
-    """Set size, a digest of the set, packed bits and band keys of each document."""
+    """Set size, a digest of the set, both sketches and band keys of each document."""
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -80,23 +92,38 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
             for key, text in zip(batch["doc_id"], batch["text"]):
                 found = shingle_set(text, words)
                 if not len(found):
-                    rows.append((key, 0, None, None, *[0] * len(BITS)))
+                    rows.append((key, 0, None, None, *[0] * len(BITS + ODD)))
                     continue
                 least = minima(found)
                 packed = np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64)
                 bands = least[: BANDS * BAND_MINIMA].reshape(BANDS, BAND_MINIMA)
                 keys = [xxhash.xxh3_64_intdigest(band.tobytes(), seed=i) - (1 << 63) for i, band in enumerate(bands)]
-                rows.append((key, len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), keys, *packed.tolist()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", *BITS])
+                rows.append((key, len(found), xxhash.xxh3_128_hexdigest(found.tobytes()), keys, *packed.tolist(), *odd_slots(found).tolist()))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", *BITS, *ODD])
 
-    schema = "doc_id bigint, n_shingles bigint, digest string, bands array<bigint>, " + ", ".join(f"{b} bigint" for b in BITS)
+    schema = "doc_id bigint, n_shingles bigint, digest string, bands array<bigint>, " + ", ".join(f"{b} bigint" for b in BITS + ODD)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(signed, schema)
 
 
+def _unlike_bits(a: str, b: str, columns: list[str]) -> Column:
+    return reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in columns))
+
+
 def estimate(a: str, b: str) -> Column:
     """Similarity of the rows aliased ``a`` and ``b``, corrected for chance agreement."""
-    apart = reduce(lambda x, y: x + y, (F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in BITS))
-    return 1 - 2 * apart / F.lit(MINIMA)
+    return 1 - 2 * _unlike_bits(a, b, BITS) / F.lit(MINIMA)
+
+
+def most_similar(a: str, b: str) -> Column:
+    """The highest similarity in percent that the rows' odd slots leave possible."""
+    both, unlike = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"), _unlike_bits(a, b, ODD)
+    return 100 * (both - unlike) / (both + unlike)
+
+
+def may_link(a: str, b: str, percent: int) -> Column:
+    """Whether both sketches allow the similarity asked for."""
+    both, unlike = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles"), _unlike_bits(a, b, ODD)
+    return ((100 + percent) * unlike <= (100 - percent) * both) & (estimate(a, b) >= MIN_ESTIMATE)
 
 
 def confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -169,34 +196,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILARITY_P
     same = known.join(first, "digest").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     stand_ins = known.join(first.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
 
-    rows = stand_ins.select("doc_id", *BITS, F.explode("bands").alias("bucket"))
+    sketches = stand_ins.select("doc_id", *SKETCHES)
+    rows = stand_ins.select("doc_id", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = rows.join(shared, "bucket").checkpoint()
 
-    bits = stand_ins.select("doc_id", *BITS)
-    to_leader = members.where("doc_id <> leader").select("doc_id", "leader", *BITS).dropDuplicates(["doc_id", "leader"])
-    rated = to_leader.alias("x").join(bits.alias("y"), F.col("x.leader") == F.col("y.doc_id")).select(
-        "x.doc_id", "x.leader", estimate("x", "y").alias("similarity")
-    )
-    closest = rated.where(F.col("similarity") >= MIN_ESTIMATE).groupBy("doc_id").agg(F.max_by("leader", "similarity").alias("leader"))
+    to_leader = members.where("doc_id <> leader").select("doc_id", "leader").distinct().join(sketches, "doc_id")
+    rated = to_leader.alias("x").join(sketches.alias("y"), F.col("x.leader") == F.col("y.doc_id")).where(may_link("x", "y", percent))
+    closest = rated.groupBy("x.doc_id").agg(F.max_by("x.leader", F.struct(most_similar("x", "y"), "x.leader")).alias("leader"))
     links = confirm(closest.toDF("a", "b").checkpoint(), docs, words, percent).checkpoint()
 
     # Whoever shares a bucket and is still apart: all but the bucket's largest
     # group are compared with its other members.
     groups = components(links)
     placed = members.join(groups, F.col("doc_id") == F.col("id"), "left").select(
-        "bucket", "doc_id", *BITS, F.coalesce("component", "doc_id").alias("component")
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
     sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"))
     mixed = largest.where("groups > 1").select("bucket", F.col("top.component").alias("main"))
-    apart = placed.join(mixed, "bucket").checkpoint()
+    apart = placed.join(mixed, "bucket").checkpoint().join(sketches, "doc_id")
     others = apart.where("component <> main")
     across = others.alias("x").join(
         apart.alias("y"),
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.component") != F.col("y.component"))
-        & (estimate("x", "y") >= MIN_ESTIMATE),
+        & may_link("x", "y", percent),
     )
     more = across.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
     links = links.union(confirm(more.checkpoint(), docs, words, percent))
