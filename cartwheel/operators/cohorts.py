@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import month_label, week_offset, week_start
+from cartwheel.operators.joins import join_users
 from cartwheel.operators.kpis import PURCHASE, money, price_as_decimal
 
 # Retention is followed for week offsets 0 to HORIZON_WEEKS - 1.
@@ -84,7 +85,7 @@ def week_offsets(shoppers: DataFrame, events: DataFrame) -> DataFrame:
         .select("id", "user_id", week_start("timestamp").alias("activity_week"))
     )
     return (
-        per_event.join(users, "user_id", "inner")
+        join_users(per_event, users, "id")
         .withColumn("week_number", week_offset("signup_date", "activity_week"))
         .where(F.col("week_number").between(0, LAST_WEEK))
         .select("id", "user_id", "cohort_month", "activity_week", "week_number")
@@ -134,11 +135,10 @@ def approx_cohort_retention_counts(
 ) -> DataFrame:
     """Retention counts with HLL sketches instead of a distinct shuffle."""
     users = signed_up_users(shoppers)
+    timed = events.where(F.col("timestamp").isNotNull()).select("user_id", "timestamp")
     counts = (
-        events.where(F.col("timestamp").isNotNull())
-        .select("user_id", week_start("timestamp").alias("activity_week"))
-        .join(users, "user_id", "inner")
-        .withColumn("week_number", week_offset("signup_date", "activity_week"))
+        join_users(timed, users, "timestamp")
+        .withColumn("week_number", week_offset("signup_date", week_start("timestamp")))
         .where(F.col("week_number").between(0, LAST_WEEK))
         .groupBy("cohort_month", "week_number")
         .agg(F.hll_sketch_agg("user_id", lg_config_k).alias("sketch"))
@@ -270,7 +270,7 @@ def cohort_revenue(shoppers: DataFrame, events: DataFrame, products: DataFrame)
         .join(priced, "product_id", "inner")
     )
     return (
-        purchases.join(users, "user_id", "inner")
+        join_users(purchases, users, "id")
         .withColumn("week_number", week_offset("signup_date", week_start("timestamp")))
         .where(F.col("week_number").between(0, LAST_WEEK))
         .groupBy("cohort_month", "week_number")
@@ -290,19 +290,19 @@ def repeat_purchase_rate(shoppers: DataFrame, events: DataFrame) -> DataFrame:
     A repeat is a purchase strictly later than the user's first purchase;
     the gap runs from the first to the earliest such purchase.  No user's
     purchase list is gathered: the first purchase is a partial aggregate,
-    purchases are joined back to it (the heavy account is split by AQE's
-    skew handling), and the earliest later purchase is another aggregate.
+    purchases are joined back to it in parts, and the earliest later
+    purchase is another partial aggregate.
     """
     users = signed_up_users(shoppers).select("user_id", "cohort_month")
     purchases = (
         events.where((F.col("event_type") == F.lit(PURCHASE)) & F.col("timestamp").isNotNull())
         .select("id", "user_id", "timestamp")
         .dropDuplicates(["id"])
-        .join(users.select("user_id"), "user_id", "left_semi")
     )
+    purchases = join_users(purchases, users.select("user_id"), "id", "left_semi")
     first = purchases.groupBy("user_id").agg(F.min("timestamp").alias("first_ts"))
     second = (
-        purchases.join(first, "user_id")
+        join_users(purchases, first, "id")
         .where(F.col("timestamp") > F.col("first_ts"))
         .groupBy("user_id")
         .agg(F.min("timestamp").alias("second_ts"))

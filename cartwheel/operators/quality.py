@@ -1,8 +1,8 @@
 """Violation counts of the store's key, not-null and reference rules.
 
 Each feed is scanned once with one aggregate (row count, distinct keys and
-null counts together); the two reference rules are anti-joins against the
-distinct keys of the dimensions.  The result always has all thirteen rows.
+null counts together); the two reference rules count the events of each key
+and anti-join these counts with the distinct keys of the dimensions.  The result always has all thirteen rows.
 """
 
 from __future__ import annotations
@@ -42,8 +42,9 @@ def _rule_rows(table: str, df: DataFrame) -> DataFrame:
 
 def _orphans(events: DataFrame, dim: DataFrame, column: str) -> DataFrame:
     keys = dim.select(column).distinct()
-    missing = events.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return missing.agg(F.count("*").alias("violations")).select(
+    per_key = events.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
+    missing = per_key.join(keys, column, "left_anti")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
         F.lit("shop_events").alias("table_name"), F.lit("foreign_key").alias("rule"),
         F.lit(column).alias("column_name"), F.col("violations").cast("long"),
     )

@@ -8,6 +8,8 @@ with their row counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,8 +55,17 @@ def run_report_tables(
 
 
 def run_embed_queries(
-    spark: SparkSession, data_dir: str, dimensions: int = embeddings.DEFAULT_DIMENSIONS
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: int = embeddings.DEFAULT_DIMENSIONS,
+    make_predict_fn: Callable | None = None,
 ) -> DataFrame:
-    """Encode every distinct query of the search log (default: hashed tokens)."""
+    """Encode every distinct query of the search log.
+
+    ``make_predict_fn`` loads a pretrained encoder on the executors, as
+    ``predict_batch_udf`` expects it; without one, tokens are hashed.
+    """
     queries = searches.distinct_queries(segmentation.search_documents(spark, data_dir))
+    if make_predict_fn is not None:
+        return embeddings.model_vectors(queries, make_predict_fn, dimensions)
     return embeddings.hashed_token_vectors(queries, dimensions)

@@ -49,6 +49,15 @@ def test_model_encoder_runs_a_stub_model(spark):
     assert got == {"jeans": [5.0, 2.0], "yoga mat": [8.0, 3.0]}
 
 
+def test_query_encoding_takes_a_model(spark, small_dir):
+    def make_predict_fn():
+        # Stand-in for a sentence encoder: text length only.
+        return lambda texts: np.array([[float(len(t or ""))] for t in texts])
+
+    vectors = reports.run_embed_queries(spark, small_dir, dimensions=1, make_predict_fn=make_predict_fn).collect()
+    assert vectors and all(r.embedding == [float(len(r.search_query or ""))] for r in vectors)
+
+
 def test_report_tables_are_registered(spark, data_dir, out_dir):
     listing = {r.table_name: r.rows for r in reports.run_report_tables(spark, data_dir, output_dir=out_dir).collect()}
     assert {

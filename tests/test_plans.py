@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
-from cartwheel.plans import cohort, kpi, search
+import pytest
+
+from cartwheel.operators.joins import join_users
+from cartwheel.plans import cohort, kpi, search, store
 
 
 def plan_text(df) -> str:
@@ -47,6 +51,35 @@ def test_retention_joins_user_weeks_not_events(spark, data_dir):
     assert "Window" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        cohort.run_week_offsets,
+        cohort.run_approx_cohort_retention_counts,
+        cohort.run_cohort_revenue,
+        cohort.run_repeat_purchase_rate,
+        lambda spark, folder: store.accepted_events(spark, folder)[0],
+    ],
+)
+def test_a_heavy_accounts_events_are_joined_in_parts(spark, small_dir, job):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(job(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # Both sides of the join are shuffled by user and part.
+    assert len(re.findall(r"hashpartitioning\(user_id#\d+, _slot#\d+L", plan)) >= 2
+
+
+def test_event_joins_keep_every_row(spark):
+    # Made up: one account with nearly all events, one unknown and one missing user.
+    events = spark.range(1000).selectExpr("id", "CASE id WHEN 0 THEN 'gone' WHEN 1 THEN NULL ELSE 'heavy' END AS user_id")
+    users = spark.createDataFrame([("heavy", 1), ("idle", 2)], "user_id string, n int")
+    counts = {how: join_users(events, users, "id", how).count() for how in ("inner", "left", "left_semi")}
+    assert counts == {"inner": 998, "left": 1000, "left_semi": 998}
+
+
 def test_weekly_layout_saves_the_pair_shuffle(spark, small_dir, tmp_path):
     import datetime as dt
 

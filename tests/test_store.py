@@ -81,6 +81,9 @@ def test_jdbc_extract_independent_of_ranges(spark, small_dir):
     b = jdbc.read_events(spark, url, num_partitions=7, lower_bound=100, upper_bound=200)
     assert a.count() == b.count() == events.count()
     assert a.exceptAll(b).count() == 0
+    # The job reads an existing database without loading anything.
+    jdbc.load_events(events.limit(5), url, "few_events")
+    assert store.run_sql_event_extract(spark, "no such folder", url=url, table="few_events").count() == 5
 
 
 def test_search_export_reads_json_lines(spark, out_dir):
