@@ -14,6 +14,8 @@ once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +65,18 @@ def invalid_searches(raw: DataFrame) -> DataFrame:
     )
 
 
+def on_days_of_window(raw: DataFrame, as_of: str, days: int) -> DataFrame:
+    """Raw documents whose timestamp text lies on a day that the window touches.
+
+    Valid timestamp texts sort like the times they name, so this plain range
+    reaches the scan, which the parsed timestamp does not.
+    """
+    end = dt.datetime.fromisoformat(as_of)
+    first = (end - dt.timedelta(days=days)).date()
+    after = end.date() + dt.timedelta(days=1)
+    return raw.where((F.col("timestamp") >= first.isoformat()) & (F.col("timestamp") < after.isoformat()))
+
+
 def recent_searches(
     searches: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import conversion, searches
-from cartwheel.plans.segmentation import search_documents
+from cartwheel.plans.segmentation import recent_documents, search_documents
 from cartwheel.session import new_work_dir
 from cartwheel.sources import store
 from cartwheel.sources.tables import read_products, read_query_vectors, read_shop_events
@@ -18,7 +18,7 @@ def run_recent_searches(
     days: int = searches.DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Valid search documents in the lookback window ending at ``as_of``."""
-    return searches.recent_searches(search_documents(spark, data_dir), as_of, days).select(
+    return recent_documents(spark, data_dir, as_of, days).select(
         "user_id", "search_query", "clicked_product_ids", "timestamp", "category"
     )
 

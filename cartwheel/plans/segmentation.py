@@ -27,6 +27,11 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.valid_searches(read_user_searches(spark, data_dir))
 
 
+def recent_documents(spark: SparkSession, data_dir: str, as_of: str, days: int) -> DataFrame:
+    raw = searches.on_days_of_window(read_user_searches(spark, data_dir), as_of, days)
+    return searches.recent_searches(searches.valid_searches(raw), as_of, days)
+
+
 def user_feature_table(
     spark: SparkSession, data_dir: str, as_of: str | None = None, days: int | None = None
 ) -> DataFrame:
@@ -174,7 +179,7 @@ def run_segment_users(
 ) -> DataFrame:
     """The whole segmentation job over a lookback window, persisted as tables."""
     columns = FEATURE_COLUMNS + ["cluster", "segment_name"]
-    docs = searches.recent_searches(search_documents(spark, data_dir), as_of, days)
+    docs = recent_documents(spark, data_dir, as_of, days)
     if docs.isEmpty():
         return spark.createDataFrame(
             [], "user_id string, searches bigint, clicks bigint, click_ratio double, "

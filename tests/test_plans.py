@@ -72,6 +72,11 @@ def test_a_heavy_accounts_events_are_joined_in_parts(spark, small_dir, job):
     assert len(re.findall(r"hashpartitioning\(user_id#\d+, _slot#\d+L", plan)) >= 2
 
 
+def test_search_window_reaches_the_scan(spark, data_dir):
+    plan = plan_text(search.run_recent_searches(spark, data_dir))
+    assert "GreaterThanOrEqual(timestamp,2025-01-30)" in plan and "LessThan(timestamp,2025-03-02)" in plan
+
+
 def test_event_joins_keep_every_row(spark):
     # Made up: one account with nearly all events, one unknown and one missing user.
     events = spark.range(1000).selectExpr("id", "CASE id WHEN 0 THEN 'gone' WHEN 1 THEN NULL ELSE 'heavy' END AS user_id")
