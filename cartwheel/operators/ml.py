@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,23 +91,23 @@ class Components:
 
     def scores(self, embedding: str = "embedding", n_out: int = MAX_COMPONENTS) -> list[Column]:
         """pc_1..pc_n_out: dot products of the centred vector; NULL beyond k."""
-        emb = F.col(embedding)
+        centred = F.zip_with(embedding, _constant(self.mean), lambda x, m: x - m)
         out = []
         for i in range(n_out):
             if i < self.k:
-                terms = [
-                    (F.get(emb, j) - F.lit(float(self.mean[j]))) * F.lit(float(self.vectors[j, i]))
-                    for j in range(self.vectors.shape[0])
-                ]
-                expr = terms[0]
-                for t in terms[1:]:
-                    expr = expr + t
+                products = F.zip_with(centred, _constant(self.vectors[:, i]), lambda x, w: x * w)
+                expr = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
             else:
                 expr = F.lit(None).cast("double")
             out.append(expr.alias(f"pc_{i + 1}"))
         return out
 
 
+def _constant(values: np.ndarray) -> Column:
+    """An array constant; as text it is one expression at any length."""
+    return F.split(F.lit(",".join(repr(float(v)) for v in values)), ",").cast("array<double>")
+
+
 def _sign_fixed(vectors: np.ndarray) -> np.ndarray:
     """Each column signed so its largest-magnitude coordinate (first on ties) is positive."""
     fixed = vectors.copy()
@@ -135,20 +136,16 @@ def fit_components(
     k = min(max_components, n, d)
     if k == 0:
         return Components(np.zeros(d), np.zeros((d, 0)), [], 0)
-    # Means and the total variance in one pass over the users.
-    moments = users.select(
-        *[F.avg(F.get(F.col(embedding), j)).alias(f"m{j}") for j in range(d)],
-        sum(F.var_pop(F.get(F.col(embedding), j)) for j in range(d)).alias("t"),
-    ).first()
-    mean = np.array([float(moments[f"m{j}"]) for j in range(d)])
-    total = moments["t"]
+    # Means and variances in one pass over the users.
+    moments = vec.select(Summarizer.metrics("mean", "variance").summary(F.col("v")).alias("m")).first()["m"]
+    mean, total = moments["mean"].toArray(), float(moments["variance"].toArray().sum())
     if n < 2:
         # One user: the centred vector is zero, every score is 0 and no
         # variance exists to explain (MLlib needs two rows for a covariance).
         return Components(mean, np.eye(d)[:, :k], [None] * k, k)
     model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
     vectors = _sign_fixed(model.pc.toArray())
-    if total is None or total <= 0:
+    if total <= 0:
         ratios: list[float | None] = [None] * k
     else:
         ratios = [max(0.0, float(r)) for r in model.explainedVariance.toArray()]

@@ -7,9 +7,7 @@ searches, and heavy searchers make far more documents than others.  All
 per-user figures therefore start from one partial aggregate on
 (user_id, category, search_query): the promoted query collapses to one row
 per user and task before any shuffle, and the vector lookup joins that
-aggregate rather than every document.  Counts, the category map and the
-mean vector then come out of one aggregation chain, so the log is scanned
-once.
+aggregate rather than every document.
 """
 
 from __future__ import annotations
@@ -17,6 +15,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,10 +113,11 @@ def attach_embeddings(searches: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def fine_counts(searches: DataFrame) -> DataFrame:
-    """Documents and clicks per (user_id, category, search_query)."""
+    """Documents, clicks and last time per (user_id, category, search_query)."""
     return searches.groupBy("user_id", "category", "search_query").agg(
         F.count("*").alias("docs"),
         F.sum(click_count("clicked_product_ids")).alias("clicks"),
+        F.max("timestamp").alias("last_search"),
     )
 
 
@@ -124,11 +125,19 @@ def _category_map(counts: Column) -> Column:
     return F.map_from_entries(F.array_sort(counts))
 
 
-def category_counts_from(fine: DataFrame) -> DataFrame:
-    """Per user: category map (sorted keys) and main category from fine counts."""
-    per_category = fine.groupBy("user_id", "category").agg(F.sum("docs").alias("n"))
+def behaviour(fine: DataFrame) -> DataFrame:
+    """Per user, from fine counts: searches (documents with a query), clicks,
+    category map (sorted keys), main category and the time of the last document."""
+    per_category = fine.groupBy("user_id", "category").agg(
+        F.sum("docs").alias("n"),
+        F.sum(F.when(F.col("search_query").isNotNull(), F.col("docs"))).alias("nq"),
+        F.sum("clicks").alias("clicks"),
+        F.max("last_search").alias("last_search"),
+    )
     named = F.col("category").isNotNull()
     return per_category.groupBy("user_id").agg(
+        F.coalesce(F.sum("nq"), F.lit(0)).cast("long").alias("searches"),
+        F.sum("clicks").cast("long").alias("clicks"),
         _category_map(
             F.collect_list(F.when(named, F.struct(F.col("category"), F.col("n"))))
         ).alias("category_counts"),
@@ -138,76 +147,51 @@ def category_counts_from(fine: DataFrame) -> DataFrame:
             ],
             F.lit(UNKNOWN_CATEGORY),
         ).alias("main_category"),
+        F.max("last_search").alias("last_search"),
     )
 
 
 def user_category_counts(searches: DataFrame) -> DataFrame:
-    return category_counts_from(fine_counts(searches)).select("user_id", "category_counts")
+    return behaviour(fine_counts(searches)).select("user_id", "category_counts")
 
 
 def main_category(searches: DataFrame) -> DataFrame:
-    return category_counts_from(fine_counts(searches)).select("user_id", "main_category")
+    return behaviour(fine_counts(searches)).select("user_id", "main_category")
 
 
 def user_mean_embedding(searches: DataFrame, vectors: DataFrame) -> DataFrame:
     return user_features(searches, vectors).select("user_id", "embedding")
 
 
-def vector_length(vectors: DataFrame) -> int:
-    """Length of the query vectors (one small aggregate over the vector table)."""
-    row = vectors.agg(F.max(F.size("embedding")).alias("d")).first()
-    return int(row["d"] or 0)
+def mean_vectors(fine: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Mean vector of each user's documents whose exact query has one.
+
+    Vectors are averaged whole, so the plan is the same at any vector length.
+    """
+    known = vectors.where(F.col("embedding").isNotNull()).select(
+        "search_query", array_to_vector("embedding").alias("vector")
+    )
+    mean = Summarizer.mean(F.col("vector"), F.col("docs").cast("double"))
+    return fine.join(known, "search_query").groupBy("user_id").agg(vector_to_array(mean).alias("embedding"))
 
 
 def user_features(searches: DataFrame, vectors: DataFrame) -> DataFrame:
     """One behaviour row per user found in ``searches``.
 
     searches counts documents with a non-null query; clicks sums click-list
-    lengths; click_ratio = clicks / searches (NULL for 0 searches).
-
-    The whole row comes from one aggregation chain: (user, category, query)
-    counts join the vector table, then (user, category), then user.  The
-    mean vector is carried as per-element weighted sums, which add up
-    exactly across the levels, so the log is scanned and shuffled once.
+    lengths; click_ratio = clicks / searches (NULL for 0 searches).  Counts and
+    vectors both start from the same (user, category, query) counts, whose
+    shuffle Spark runs once.
     """
-    d = vector_length(vectors)
-    emb = F.col("embedding")
-    fine = fine_counts(searches).join(
-        vectors.select("search_query", "embedding"), "search_query", "left"
-    )
-    matched = F.when(emb.isNotNull(), F.col("docs"))
-    per_category = fine.groupBy("user_id", "category").agg(
-        F.sum("docs").alias("n"),
-        F.sum(F.when(F.col("search_query").isNotNull(), F.col("docs"))).alias("nq"),
-        F.sum("clicks").alias("clicks"),
-        F.sum(matched).alias("w"),
-        *[F.sum(F.col("docs") * F.get(emb, j)).alias(f"s{j}") for j in range(d)],
-    )
-    named = F.col("category").isNotNull()
-    per_user = per_category.groupBy("user_id").agg(
-        F.coalesce(F.sum("nq"), F.lit(0)).cast("long").alias("searches"),
-        F.sum("clicks").cast("long").alias("clicks"),
-        _category_map(
-            F.collect_list(F.when(named, F.struct(F.col("category"), F.col("n"))))
-        ).alias("category_counts"),
-        F.coalesce(
-            F.min(F.when(named, F.struct((-F.col("n")).alias("neg_n"), F.col("category"))))[
-                "category"
-            ],
-            F.lit(UNKNOWN_CATEGORY),
-        ).alias("main_category"),
-        F.sum("w").alias("w"),
-        *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)],
-    )
-    mean = F.array(*[F.col(f"s{j}") / F.col("w") for j in range(d)]) if d else F.array()
-    return per_user.select(
+    fine = fine_counts(searches)
+    return behaviour(fine).join(mean_vectors(fine, vectors), "user_id", "left").select(
         "user_id",
         "searches",
         "clicks",
         F.try_divide(F.col("clicks").cast("double"), F.col("searches")).alias("click_ratio"),
         "category_counts",
         "main_category",
-        F.when(F.col("w") > 0, mean.cast("array<double>")).alias("embedding"),
+        "embedding",
     )
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import ml
+from cartwheel.operators import ml, searches
 from cartwheel.plans import segmentation
 
 
@@ -99,3 +99,19 @@ def test_refinement_from_poor_centres_reaches_a_stable_partition(spark):
 def test_nearest_breaks_ties_to_the_lower_centre(spark):
     df = spark.createDataFrame([(1.0,)], "a double")
     assert df.select(ml._nearest([F.col("a")], [[0.0], [2.0]]).alias("c")).first().c == 0
+
+
+def test_long_vectors_keep_the_plan_small(spark):
+    rng = np.random.default_rng(1)
+    vectors = [(f"q{i}", rng.normal(size=384).tolist()) for i in range(40)]
+    lookup = spark.createDataFrame(vectors, "search_query string, embedding array<double>")
+    log = lookup.selectExpr(
+        "search_query AS user_id", "search_query", "array('p') AS clicked_product_ids", "TIMESTAMP_NTZ '2025-01-01' AS timestamp", "'Toys' AS category"
+    )
+    users = searches.user_features(log, lookup)
+    components = ml.fit_components(users)
+    scores = users.select("user_id", *components.scores())
+    matrix = np.array([v for _, v in vectors])
+    expected = (matrix - matrix.mean(axis=0)) @ components.vectors
+    got = {r.user_id: list(r)[1:] for r in scores.collect()}
+    assert np.allclose([got[q] for q, _ in vectors], expected)
