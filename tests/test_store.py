@@ -110,6 +110,26 @@ def test_weekly_layout_keeps_a_users_week_in_one_file(spark, small_dir, out_dir)
     assert spread.where(F.col("n") > 1).count() == 0
 
 
+def test_layouts_take_in_what_has_landed_since(spark, small_dir, out_dir):
+    events = read_shop_events(spark, small_dir)
+    half = events.where("id % 2 = 0")
+    for write, name in ((layouts.write_weekly_layout, "weekly_grown"), (layouts.write_purchase_layout, "typed_grown")):
+        write(spark, half, f"{out_dir}/{name}", name)
+        for again in range(2):
+            stored = write(spark, events, f"{out_dir}/{name}-{again}", name)
+        whole = write(spark, events, f"{out_dir}/{name}-whole", f"{name}_whole")
+        assert stored.count() == whole.count()
+        assert stored.exceptAll(whole).isEmpty()
+
+
+def test_weekly_layout_writes_a_bucket_of_a_week_once(spark, small_dir, out_dir):
+    stored = layouts.write_weekly_layout(
+        spark, read_shop_events(spark, small_dir), f"{out_dir}/w3", "weekly_count_test", buckets=2, write_tasks=64
+    )
+    files = stored.select("week", F.input_file_name().alias("f")).distinct().groupBy("week").count()
+    assert files.agg(F.max("count")).first()[0] <= 2
+
+
 def test_purchase_layout_files_follow_product_order(spark, small_dir, out_dir):
     layouts.write_purchase_layout(spark, read_shop_events(spark, small_dir), f"{out_dir}/p2", "typed_order_test")
     rows = layouts.read_event_type(spark, "typed_order_test", "viewed").select(
