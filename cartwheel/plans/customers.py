@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import customers
+from cartwheel.operators import churn, customers
 from cartwheel.plans.segmentation import search_documents
+from cartwheel.session import ensure_checkpoint_dir
 from cartwheel.sources.tables import read_products, read_shop_events, read_shoppers
 
 
@@ -29,3 +30,11 @@ def run_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         read_products(spark, data_dir),
         search_documents(spark, data_dir),
     )
+
+
+def run_predict_churn(
+    spark: SparkSession, data_dir: str, as_of: str = churn.DEFAULT_AS_OF, days: int = churn.DEFAULT_DAYS
+) -> DataFrame:
+    """Recently active users with their chance of falling silent and what happened."""
+    ensure_checkpoint_dir(spark)
+    return churn.predict_churn(read_shoppers(spark, data_dir), read_shop_events(spark, data_dir), as_of, days)

@@ -17,8 +17,7 @@ def write_table(
 ) -> str:
     """Write ``df`` as a Parquet table at ``path``.
 
-    By default an existing table at ``path`` is an error, never replaced;
-    jobs whose purpose is to replace a table pass ``mode="overwrite"``.
+    By default an existing table at ``path`` is an error, never replaced.
     """
     writer = df.write.mode(mode)
     if partition_by:
