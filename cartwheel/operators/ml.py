@@ -174,7 +174,7 @@ def explained_variance(spark, components: Components) -> DataFrame:
 # ---------------------------------------------------------------- k-means
 
 
-def _nearest(points: list[Column], centres: list[list[float]]) -> Column:
+def nearest(points: list[Column], centres: list[list[float]]) -> Column:
     """0-based index of the nearest centre (squared Euclidean), ties to lower.
 
     The centres enter as one array constant and the distances are array
@@ -203,7 +203,7 @@ def _member_means(
     """Means of the points assigned to each centre; empty clusters dropped."""
     dims = len(points)
     assigned = df.select(
-        _nearest(points, centres).alias("c"), *[p.alias(f"x{i}") for i, p in enumerate(points)]
+        nearest(points, centres).alias("c"), *[p.alias(f"x{i}") for i, p in enumerate(points)]
     )
     rows = assigned.groupBy("c").agg(*[F.avg(f"x{i}").alias(f"x{i}") for i in range(dims)]).collect()
     return sorted([float(r[f"x{i}"]) for i in range(dims)] for r in rows)
@@ -273,7 +273,7 @@ def cluster(
         return labelled, [means[p] for p in order]
     points = [F.col(c) for c in feature_cols]
     centres = refine_centres(df, points, sorted(means.values()))
-    return df.withColumn("cluster", _nearest(points, centres)), centres
+    return df.withColumn("cluster", nearest(points, centres)), centres
 
 
 def inertia(

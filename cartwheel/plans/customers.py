@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import churn, customers
+from cartwheel.operators import churn, customers, related
 from cartwheel.plans.segmentation import search_documents
 from cartwheel.session import ensure_checkpoint_dir
 from cartwheel.sources.tables import read_products, read_shop_events, read_shoppers
@@ -38,3 +38,8 @@ def run_predict_churn(
     """Recently active users with their chance of falling silent and what happened."""
     ensure_checkpoint_dir(spark)
     return churn.predict_churn(read_shoppers(spark, data_dir), read_shop_events(spark, data_dir), as_of, days)
+
+
+def run_related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the products most often bought by the same users."""
+    return related.related_products(read_shop_events(spark, data_dir), read_products(spark, data_dir))

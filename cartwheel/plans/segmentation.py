@@ -9,6 +9,7 @@ short.  Fitting itself only moves bounded results to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import ml, searches, segments
+from cartwheel.operators.segment_model import SegmentModel
 from cartwheel.session import ensure_checkpoint_dir, new_work_dir
 from cartwheel.sources import store
 from cartwheel.sources.tables import read_query_vectors, read_user_searches
@@ -53,6 +55,7 @@ class Segmentation:
     components: ml.Components
     labelled: DataFrame | None = None  # users with cluster
     centres: list[list[float]] | None = None
+    scaling: ml.Scaling | None = None
 
 
 def with_components(users: DataFrame) -> Segmentation:
@@ -79,6 +82,7 @@ def cluster_users(seg: Segmentation, k_max: int = ml.MAX_SEGMENTS, seed: int = m
     clustered, centres = ml.cluster(scaled, zcols, min(k_max, n), seed)
     seg.labelled = clustered.drop(*zcols)
     seg.centres = centres
+    seg.scaling = scaling
     return seg
 
 
@@ -216,3 +220,36 @@ def run_segment_users(
     )
     store.write_table(result, f"{out}/segmented_users")
     return store.read_written(spark, f"{out}/segmented_users")
+
+
+def run_segment_migration(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = searches.DEFAULT_AS_OF,
+    days: int = searches.DEFAULT_LOOKBACK_DAYS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Where the users of the window before last belong now.
+
+    The earlier window is segmented and the model stored; the later window's users
+    are placed in these segments.  An earlier window without searches stops the job
+    with no rows.
+    """
+    earlier = (dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat(" ")
+    docs = recent_documents(spark, data_dir, earlier, days)
+    vectors = read_query_vectors(spark, data_dir)
+    nothing = spark.createDataFrame([], "user_id string, cluster_before int, cluster_now int")
+    if docs.isEmpty():
+        return nothing
+    seg = cluster_users(with_components(segmentable(searches.user_features(docs, vectors))))
+    if seg.scaling is None:
+        return nothing
+    out = output_dir or new_work_dir(spark, "segment_migration")
+    SegmentModel(seg.components, seg.scaling, seg.centres).save(spark, f"{out}/model")
+    before = seg.labelled.select("user_id", F.col("cluster").alias("cluster_before"))
+    store.write_table(before, f"{out}/segmented_users")
+    later = searches.user_features(recent_documents(spark, data_dir, as_of, days), vectors)
+    now = SegmentModel.load(spark, f"{out}/model").place(searches.segmentable_users(later))
+    return store.read_written(spark, f"{out}/segmented_users").join(
+        now.withColumnRenamed("cluster", "cluster_now"), "user_id", "full"
+    )

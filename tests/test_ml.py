@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import ml, searches
+from cartwheel.operators.segment_model import SegmentModel
 from cartwheel.plans import segmentation
+from cartwheel.sources.tables import read_query_vectors
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +90,7 @@ def test_refinement_from_poor_centres_reaches_a_stable_partition(spark):
     df = spark.createDataFrame(rows, "a double, b double")
     points = [F.col("a"), F.col("b")]
     centres = ml.refine_centres(df, points, [[0.0, 0.0], [0.5, 0.0], [5.0, 5.0]])
-    pdf = df.select("a", "b", ml._nearest(points, centres).alias("c")).toPandas()
+    pdf = df.select("a", "b", ml.nearest(points, centres).alias("c")).toPandas()
     x = pdf[["a", "b"]].to_numpy()
     for c, centre in enumerate(centres):
         assert np.allclose(x[pdf.c == c].mean(axis=0), centre)
@@ -98,7 +100,7 @@ def test_refinement_from_poor_centres_reaches_a_stable_partition(spark):
 
 def test_nearest_breaks_ties_to_the_lower_centre(spark):
     df = spark.createDataFrame([(1.0,)], "a double")
-    assert df.select(ml._nearest([F.col("a")], [[0.0], [2.0]]).alias("c")).first().c == 0
+    assert df.select(ml.nearest([F.col("a")], [[0.0], [2.0]]).alias("c")).first().c == 0
 
 
 def test_long_vectors_keep_the_plan_small(spark):
@@ -115,3 +117,16 @@ def test_long_vectors_keep_the_plan_small(spark):
     expected = (matrix - matrix.mean(axis=0)) @ components.vectors
     got = {r.user_id: list(r)[1:] for r in scores.collect()}
     assert np.allclose([got[q] for q, _ in vectors], expected)
+
+
+def test_later_users_are_placed_in_the_earlier_segments(spark, data_dir, tmp_path):
+    day = "2025-01-30 00:00:00"
+    same = segmentation.run_segment_migration(spark, data_dir, output_dir=str(tmp_path / "m")).toPandas()
+    assert same["user_id"].is_unique and same[["cluster_before", "cluster_now"]].notna().any(axis=1).all()
+    model = SegmentModel.load(spark, str(tmp_path / "m" / "model"))
+    docs = segmentation.recent_documents(spark, data_dir, day, 30)
+    users = searches.segmentable_users(searches.user_features(docs, read_query_vectors(spark, data_dir)))
+    placed = {r.user_id: r.cluster for r in model.place(users).collect()}
+    before = same.dropna(subset=["cluster_before"])
+    assert placed == dict(zip(before["user_id"], before["cluster_before"].astype(int)))
+    assert segmentation.run_segment_migration(spark, data_dir, as_of="2020-01-01 00:00:00").isEmpty()
