@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import conversion, searches
+from cartwheel.operators import conversion, searches, vector_lookup
 from cartwheel.plans.segmentation import recent_documents, search_documents
 from cartwheel.session import new_work_dir
 from cartwheel.sources import store
@@ -85,3 +85,10 @@ def run_search_to_purchase_conversion(spark: SparkSession, data_dir: str) -> Dat
     return conversion.search_to_purchase_conversion(
         search_documents(spark, data_dir), read_shop_events(spark, data_dir), read_products(spark, data_dir)
     )
+
+
+def run_extend_query_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a vector lookup that covers every search text of the log."""
+    out = output_dir or new_work_dir(spark, "query_vectors")
+    extended = vector_lookup.extend_vectors(search_documents(spark, data_dir), read_query_vectors(spark, data_dir))
+    return store.read_written(spark, store.write_table(extended, f"{out}/query_vectors"))
