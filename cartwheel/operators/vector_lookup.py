@@ -63,8 +63,10 @@ def extend_vectors(searches: DataFrame, vectors: DataFrame) -> DataFrame:
     """
     fold = fold_query_udf()
     lookup = vectors.where("search_query IS NOT NULL AND embedding IS NOT NULL").select(
-        "search_query", F.col("embedding").cast("array<double>").alias("exact"), fold("search_query").alias("key")
+        "search_query", F.col("embedding").cast("array<double>").alias("exact")
     )
+    # Of a text's repeated rows, the smallest vector counts.
+    lookup = lookup.groupBy("search_query").agg(F.min("exact").alias("exact")).withColumn("key", fold("search_query"))
     by_key = lookup.groupBy("key").agg(F.min_by("exact", "search_query").alias("near"))
     texts = (
         distinct_queries(searches)

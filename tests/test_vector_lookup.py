@@ -32,11 +32,12 @@ def test_every_text_gets_a_vector(spark, small_dir, out_dir):
 
 def test_variants_share_a_vector(spark):
     # Made up texts: two of the lookup that differ in case only, and spellings of a new one.
-    vectors = spark.createDataFrame([("Red Hat", [1.0, 0.0]), ("red hat", [0.0, 1.0])], "search_query string, embedding array<double>")
+    vectors = spark.createDataFrame([("Red Hat", [1.0, 0.0]), ("red hat", [0.0, 1.0]), ("red hat", [0.0, 1.0])], "search_query string, embedding array<double>")
     texts = ["red hat", " RED  hat", "red shoe", "Red\tShoe ", "", None]
     log = spark.createDataFrame([(t,) for t in texts], "search_query string")
-    got = {r.search_query: (r.source, r.embedding) for r in extend_vectors(log, vectors).collect()}
+    rows = extend_vectors(log, vectors).collect()
+    got = {r.search_query: (r.source, r.embedding) for r in rows}
     assert got["red hat"] == ("lookup", [0.0, 1.0]) and got[" RED  hat"] == ("variant", [1.0, 0.0])
     assert got["red shoe"] == got["Red\tShoe "] and got["red shoe"][0] == got[""][0] == "learned"
-    assert len(got) == 5
+    assert len(got) == len(rows) == 5
     assert extend_vectors(log, vectors.where("false")).where("embedding IS NOT NULL").isEmpty()
