@@ -51,9 +51,24 @@ BASE_RULES = [
     # Whole runs of hex digits; shorter runs don't match.
     SecretRule("hex", r"[0-9a-f]{16,}"),
 ]
+# A private key: the BEGIN line, header fields, base64 lines and the END line, if
+# there is one.  Lines may be quoted, indented, marked up or joined by an escaped
+# line break.  All lines but the last are long, so prose between or after quoted
+# marker lines stays.  Possessive repeats keep long keys from filling the stack.
+KEY_LABEL = r"(?:[A-Z]+ )*PRIVATE KEY-----"
+KEY_GAP = r"(?:\\[nrt]|<[^<>]{1,20}>|[^A-Za-z0-9/]){0,80}+"
+KEY_END = rf"(?:\\[nrt]|<[^<>]{{1,20}}>|[^A-Za-z0-9-]){{0,80}}+-{{5,6}}END {KEY_LABEL}"
+LAST_LINE = r"[A-Za-z0-9+/]{1,19}+={0,2}+"
+PRIVATE_KEY = (
+    rf"-----BEGIN {KEY_LABEL}(?:{KEY_END}"
+    rf"|(?:{KEY_GAP}[A-Za-z][A-Za-z-]{{2,30}}: [^\r\n\\]{{0,200}}+){{0,9}}+"
+    rf"(?:{KEY_GAP}[A-Za-z0-9+/]{{20,}}+={{0,2}}+){{1,2000}}+"
+    rf"(?:(?:{KEY_GAP}{LAST_LINE})?{KEY_END}"
+    rf"|(?:\r?\n|\\n|\x20)[^A-Za-z0-9/\r\n]{{0,20}}+{LAST_LINE}(?=[^A-Za-z0-9\x20]|$))?)?"
+)
 # Published formats of further credentials.
 TOKEN_RULES = [
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 ]
