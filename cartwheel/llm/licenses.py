@@ -9,7 +9,9 @@ as notices do.
 
 from __future__ import annotations
 
+import json
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,18 @@ from pyspark.sql import functions as F
 from cartwheel.llm.tables import read_documents
 
 # Spellings that mean the same, and the one that stands for both.
-SPELLINGS = {"licence": "license", "sublicence": "sublicense", "&": " and ", "https://": "http://", "non-commercial": "noncommercial"}
+SPELLINGS = {"&copy;": "©", "licence": "license", "sublicence": "sublicense", "&": " and ", "https://": "http://", "non-commercial": "noncommercial"}
+
+# Lines that name a holder.
+HOLDER_LINE = r"(?m)^[^\p{L}\n©]*(?:copyright (?:\(c\)|©|\d)|©|\(c\)|all rights reserved).*$"
+# Names inside the terms, between the words that enclose them, and all addresses
+# of the Free Software Foundation.
+INNER_NAMES = [
+    (r"(provided\s+by)\s[\p{L}\p{N}\s]{1,200}?\s(as\s+is)\b", "$1 $2"),
+    (r"(in\s+no\s+event\s+shall)\s[\p{L}\p{N}\s]{1,200}?\s(be\s+liable)\b", "$1 $2"),
+    (r"(neither\s+the\s+name)s?\s+of\s[\p{L}\p{N}\s]{1,200}?\s(nor\s+the\s+names\s+of)\b", "$1 $2"),
+    (r"\b(?:59\s+temple\s+pl|51\s+franklin\s+st|675\s+mass\s+ave)[\p{L}\p{N}\s]{1,80}?\b\d{5}(?:\s+\d{4})?+(?:\s+usa\b)?+", " "),
+]
 
 MIT_TEXT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -43,10 +56,20 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE.
 """
+
+
+def shipped_texts() -> list[tuple[str, str]]:
+    """Full texts and standard notices of common licences, from the file beside this one."""
+    lines = files(__package__).joinpath("licenses.jsonl").read_text(encoding="utf-8").splitlines()
+    return [(entry["license"], entry["text"]) for entry in map(json.loads, lines)]
+
+
 # Licence names (SPDX) and their texts or usual notices.
 KNOWN_TEXTS = [
     ("MIT", MIT_TEXT),
     ("MIT", "MIT License\n" + MIT_TEXT),
+    ("MIT", "The MIT License\n" + MIT_TEXT),
+    ("MIT", "The MIT License (MIT)\n" + MIT_TEXT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("ISC", ISC_TEXT),
@@ -55,16 +78,17 @@ KNOWN_TEXTS = [
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *shipped_texts(),
 ]
 
 
 def canonical_lines(text: Column) -> Column:
-    """The text in lower case with one spelling, without copyright lines and
+    """The text in lower case with one spelling, without holders and
     punctuation; line breaks stay."""
     lower = F.lower(F.coalesce(text, F.lit("")))
     spelled = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS.items(), lower)
-    held = F.regexp_replace(spelled, r"(?m)^[^\p{L}\n©]*(?:copyright (?:\(c\)|©|\d)|©|\(c\)|all rights reserved).*$", "")
-    return F.regexp_replace(held, r"[^\p{L}\p{N}\n]+", " ")
+    words = F.regexp_replace(F.regexp_replace(spelled, HOLDER_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
+    return reduce(lambda t, pair: F.regexp_replace(t, *pair), INNER_NAMES, words)
 
 
 def digest(canonical: Column) -> Column:
