@@ -3,8 +3,8 @@
 Copies of a licence differ in case, punctuation, line breaks, spelling and in
 who holds the copyright.  All of that is normalised away; what remains is
 hashed and joined to the digests of known texts.  Only whole texts are
-compared: the entire document, or a paragraph or line that stands by itself,
-as notices do.
+compared: the entire document, a paragraph or line that stands by itself, as
+notices do, or a run of paragraphs, as in a file that begins with its licence.
 """
 
 from __future__ import annotations
@@ -21,8 +21,14 @@ from cartwheel.llm.tables import read_documents
 # Spellings that mean the same, and the one that stands for both.
 SPELLINGS = {"&copy;": "©", "licence": "license", "sublicence": "sublicense", "&": " and ", "https://": "http://", "non-commercial": "noncommercial"}
 
-# Lines that name a holder.
-HOLDER_LINE = r"(?m)^[^\p{L}\n©]*(?:copyright (?:\(c\)|©|\d)|©|\(c\)|all rights reserved).*$"
+# Lines that name a holder.  Wrapped licence text may begin a line with the same
+# words, or with (c) as the third point of a list; what follows tells them apart.
+HOLDER_LINE = (
+    r"(?m)^[^\p{L}\n©]*(?:©|(?:all )?rights reserved"
+    r"|\(c\)(?!\s+(?:the licenses|under patent|you must|representations))"
+    r"|(?:portions )?copyright:?[\x20\t]++(?!(?:and|are|disclaimers?|doctrines?|holders?|if|interests?|laws?|licenses?|notices?|of|on"
+    r"|or|owners?|ownership|permissions?|resulting|statements?|the software|the library|treaty)\b)\S).*$"
+)
 # Names inside the terms, between the words that enclose them, and all addresses
 # of the Free Software Foundation.
 INNER_NAMES = [
@@ -95,25 +101,54 @@ def digest(canonical: Column) -> Column:
     return F.sha2(F.trim(F.regexp_replace(canonical, r"\s+", " ")), 256)
 
 
+def paragraph_digests(canonical: Column) -> Column:
+    """Digests of the paragraphs that have words, in order."""
+    paragraphs = F.filter(F.split(canonical, r"\n\s*\n"), lambda t: F.trim(t, F.lit(" \n")) != "")
+    return F.transform(paragraphs, digest)
+
+
+def known_parts(known: DataFrame) -> DataFrame:
+    """What is looked up of each known text: its digest as a whole, and those of
+    its paragraphs with their ``place`` among ``parts``."""
+    texts = known.select("license", canonical_lines(F.col("text")).alias("canonical"))
+    texts = texts.select("license", digest(F.col("canonical")).alias("known"), paragraph_digests(F.col("canonical")).alias("list"))
+    whole = texts.select("license", "known", F.col("known").alias("digest"), F.lit(0).alias("place"), F.lit(1).alias("parts"))
+    several = texts.where(F.size("list") > 1)
+    return whole.union(
+        several.select("license", "known", F.posexplode("list").alias("place", "digest"), F.size("list").alias("parts"))
+        .select(whole.columns)
+    ).distinct()
+
+
 def find_licenses(docs: DataFrame, known: list[tuple[str, str]] = KNOWN_TEXTS) -> DataFrame:
     """The licences found in documents: ``doc_id``, ``license``, ``whole_text``.
 
     ``whole_text`` tells whether the entire document is the licence.  A row per
     document and licence; documents without one, null and empty texts have none.
-    Rows that share a ``doc_id`` count as one document.
+    Rows that share a ``doc_id`` count as one document, but a run of paragraphs
+    has to stand in one of them.
     """
     table = docs.sparkSession.createDataFrame(known, "license string, text string")
-    # As many rows as there are known texts.
-    digests = F.broadcast(table.select("license", digest(canonical_lines(F.col("text"))).alias("digest")).distinct())
+    # As many rows as the known texts have paragraphs.
+    parts = F.broadcast(known_parts(table))
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("canonical"))
-    part = lambda text, whole: F.struct(digest(text).alias("digest"), F.lit(whole).alias("whole"))
-    parts = F.concat(
-        F.array(part(F.col("canonical"), True)),
-        F.transform(F.split("canonical", r"\n\s*\n"), lambda t: part(t, False)),
-        F.transform(F.split("canonical", r"\n"), lambda t: part(t, False)),
+    # Only paragraphs have a place in the document.
+    part = lambda found, at, whole: F.struct(found.alias("digest"), at.cast("int").alias("at"), F.lit(whole).alias("whole"))
+    alone = F.lit(-1)
+    pieces = F.concat(
+        F.array(part(digest(F.col("canonical")), alone, True)),
+        F.transform(paragraph_digests(F.col("canonical")), lambda d, i: part(d, i, False)),
+        F.transform(F.split("canonical", r"\n"), lambda t: part(digest(t), alone, False)),
+    )
+    found = lines.select("doc_id", F.xxhash64("canonical").alias("row"), F.inline(pieces)).join(parts, "digest")
+    # A run is complete if each paragraph of the known text follows the one before it.
+    runs = (
+        found.where("parts = 1 or at >= 0")
+        .groupBy("doc_id", "row", "license", "known", "parts", (F.col("at") - F.col("place")).alias("start"))
+        .agg(F.size(F.collect_set("place")).alias("held"), F.max("whole").alias("whole"))
+        .where("held = parts")
     )
-    found = lines.select("doc_id", F.inline(parts)).join(digests, "digest")
-    return found.groupBy("doc_id", "license").agg(F.max("whole").alias("whole_text"))
+    return runs.groupBy("doc_id", "license").agg(F.max("whole").alias("whole_text"))
 
 
 def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
