@@ -1,4 +1,4 @@
-"""The day-partitioned search store and the typed search table.
+"""The day-partitioned search store.
 
 The store is a catalog table created once with its declared schema and
 ``PARTITIONED BY (day)``.  Appends go through ``INSERT INTO``, which adds
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.operators.searches import DOC_COLUMNS, invalid_searches, valid_searches
+from cartwheel.operators.searches import DOC_COLUMNS, valid_searches
 
 STORE_COLUMNS = DOC_COLUMNS + ["day"]
 
@@ -42,13 +42,6 @@ def append_to_store(spark: SparkSession, raw: DataFrame, table: str, path: str)
     return spark.table(table).select(*STORE_COLUMNS)
 
 
-def write_typed_searches(raw: DataFrame, path: str, quarantine_path: str) -> DataFrame:
-    """Write the typed search table; quarantine unreadable documents."""
-    valid_searches(raw).write.parquet(path)
-    invalid_searches(raw).write.parquet(quarantine_path)
-    return raw.sparkSession.read.parquet(path)
-
-
 # Reference SQL (DuckDB) over the raw feeds registered as views.
 def _store_sql() -> str:
     from cartwheel.operators.searches import VALID_SEARCHES_SQL

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import click_count, parse_local_datetime
@@ -11,6 +13,7 @@ from cartwheel.operators.kpis import funnel_conversion
 from cartwheel.operators.synthetic import with_ordinal
 from cartwheel.plans import store
 from cartwheel.sources import loaders, merge
+from cartwheel.sources import store as tables
 from cartwheel.sources.tables import read_products, read_shop_events, read_shoppers
 
 
@@ -34,6 +37,40 @@ def test_reload_empties_and_refills_the_same_tables(spark, small_dir, out_dir):
     assert spark.table("reload_twice.products").where("product_id = 'planted'").isEmpty()
 
 
+def test_reloaded_events_name_only_reloaded_rows(spark, data_dir, out_dir):
+    # At this size the feed has purchases of products whose price is missing.
+    store.run_reload_store_tables(spark, data_dir, out_dir, "reload_keys")
+    events = spark.table("reload_keys.events")
+    assert not events.isEmpty()
+    for name, key in (("users", "user_id"), ("products", "product_id")):
+        assert events.join(spark.table(f"reload_keys.{name}"), key, "left_anti").isEmpty()
+
+
+def test_failed_reload_keeps_the_old_rows(spark, small_dir, out_dir):
+    store.run_reload_store_tables(spark, small_dir, out_dir, "reload_fails")
+    before = {name: spark.table(f"reload_fails.{name}").count() for name in ("users", "products", "events")}
+    # A folder with the users and products only: the reload stops at the events.
+    for name in ("shoppers", "products"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").limit(5).write.parquet(f"{out_dir}/half/{name}.parquet")
+    with pytest.raises(AnalysisException):
+        store.run_reload_store_tables(spark, f"{out_dir}/half", out_dir, "reload_fails")
+    assert {name: spark.table(f"reload_fails.{name}").count() for name in before} == before
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(store.run_load_shoppers, "users"), (store.run_load_products, "products"), (store.run_load_shop_events, "events"), (store.run_load_search_log, "searches")],
+)
+def test_loads_replace_their_table(spark, small_dir, odd_dir, out_dir, job, table):
+    old = job(spark, small_dir, out_dir)
+    rows = old.count()
+    new = job(spark, odd_dir, out_dir)
+    current = tables.read_current(spark, f"{out_dir}/{table}")
+    assert current.exceptAll(new).isEmpty() and new.exceptAll(current).isEmpty()
+    # Who still reads the old version isn't disturbed.
+    assert old.count() == rows != new.count()
+
+
 def test_ordinals_do_not_depend_on_the_partition_count(spark):
     keys = spark.range(3000).select(F.col("id").cast("string").alias("key"))
     found, before = [], spark.conf.get("spark.sql.shuffle.partitions")
