@@ -199,6 +199,16 @@ def _uuid_text(seed: int, i: Column) -> Column:
     )
 
 
+def iso_text(ts: Column) -> Column:
+    """A timestamp without zone as ISO text with six digits of a second.
+
+    ``date_format`` would read it in the session's time zone, where some hours of a
+    clock change don't exist.
+    """
+    text = F.translate(ts.cast("string"), " ", "T")
+    return F.rpad(F.when(F.length(text) == 19, F.concat(text, F.lit("."))).otherwise(text), 26, "0")
+
+
 def generate_searches(
     vocabulary: DataFrame,
     products: DataFrame,
@@ -264,7 +274,7 @@ def generate_searches(
         _uuid_text(seed, F.col("u")).alias("user_id"),
         "search_query",
         F.coalesce("clicked_product_ids", F.array().cast("array<string>")).alias("clicked_product_ids"),
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+        iso_text(ts).alias("timestamp"),
         "category",
     )
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import conversion, searches, vector_lookup
+from cartwheel.operators import conversion, query_vectors, searches, vector_lookup
 from cartwheel.plans.segmentation import recent_documents, search_documents
-from cartwheel.session import new_work_dir
+from cartwheel.session import ensure_checkpoint_dir, new_work_dir
 from cartwheel.sources import store
 from cartwheel.sources.tables import read_products, read_query_vectors, read_shop_events
 
@@ -92,3 +92,14 @@ def run_extend_query_vectors(spark: SparkSession, data_dir: str, output_dir: str
     out = output_dir or new_work_dir(spark, "query_vectors")
     extended = vector_lookup.extend_vectors(search_documents(spark, data_dir), read_query_vectors(spark, data_dir))
     return store.read_written(spark, store.write_table(extended, f"{out}/query_vectors"))
+
+
+def run_learn_query_vectors(spark: SparkSession, data_dir: str, seed: int = 42, output_dir: str | None = None) -> DataFrame:
+    """Write a vector lookup learned from the search log, for shops without an encoder.
+
+    The segmentation jobs take it as their ``vectors``.
+    """
+    ensure_checkpoint_dir(spark)
+    out = output_dir or new_work_dir(spark, "learned_vectors")
+    learned = query_vectors.learn_vectors(search_documents(spark, data_dir), seed)
+    return store.replace_table(learned, f"{out}/query_vectors")

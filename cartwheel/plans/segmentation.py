@@ -180,8 +180,12 @@ def run_segment_users(
     as_of: str = searches.DEFAULT_AS_OF,
     days: int = searches.DEFAULT_LOOKBACK_DAYS,
     output_dir: str | None = None,
+    vectors: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole segmentation job over a lookback window, persisted as tables."""
+    """The whole segmentation job over a lookback window, persisted as tables.
+
+    ``vectors`` replaces the vector lookup of the data folder, which then isn't read.
+    """
     columns = FEATURE_COLUMNS + ["cluster", "segment_name"]
     docs = recent_documents(spark, data_dir, as_of, days)
     if docs.isEmpty():
@@ -190,7 +194,7 @@ def run_segment_users(
             "main_category string, cluster int, segment_name string"
         )
     out = output_dir or new_work_dir(spark, "segment_users")
-    features = searches.user_features(docs, read_query_vectors(spark, data_dir))
+    features = searches.user_features(docs, vectors if vectors is not None else read_query_vectors(spark, data_dir))
     store.write_table(features, f"{out}/user_features")
     users = segmentable(store.read_written(spark, f"{out}/user_features"))
     seg = cluster_users(with_components(users))

@@ -103,7 +103,7 @@ def test_weekly_layout_saves_the_pair_shuffle(spark, small_dir, tmp_path):
     one_week = layouts.weekly_active_users_from_layout(
         spark, "weekly_plan_test", dt.date(2024, 1, 8), dt.date(2024, 1, 8)
     )
-    assert "PartitionFilters: [isnotnull(week" in plan_text(one_week)
+    assert re.search(r"PartitionFilters: \[.*\(week#\d+ >= 2024-01-08\)", plan_text(one_week))
 
 
 def test_purchase_layout_revenue_matches(spark, small_dir, tmp_path):

@@ -26,14 +26,29 @@ def test_uniform_events_laws(spark, data_dir):
 def test_churn_events_stay_in_eight_weeks(spark, data_dir):
     ev = jobs.run_generate_churn_events(spark, data_dir, seed=5)
     users = read_shoppers(spark, data_dir).dropDuplicates(["user_id"])
-    weeks = ev.join(users, "user_id").select(
-        F.floor(F.timestamp_diff("SECOND", F.col("signup_date"), F.col("timestamp")) / 604800).alias("w")
-    )
-    assert weeks.agg(F.min("w"), F.max("w")).first() == (0, 8) or weeks.agg(F.max("w")).first()[0] <= 8
+    days = F.timestamp_diff("MINUTE", F.col("signup_date"), F.col("timestamp")) / (24 * 60)
+    assert ev.join(users, "user_id").where((days < 0) | (days >= 56)).isEmpty()
     assert ev.select("id").distinct().count() == ev.count()
     assert ev.join(read_products(spark, data_dir), "product_id", "left_anti").count() == 0
 
 
+def test_users_leave_at_the_stated_rates(spark, data_dir):
+    # Made-up users who signed up long enough ago for all eight weeks.
+    users = spark.range(12_000).selectExpr("CAST(id AS STRING) AS user_id", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS signup_date")
+    events = synthetic.generate_churn_events(users, read_products(spark, data_dir), seed=4)
+    week = F.floor(F.timestamp_diff("MINUTE", F.lit("2024-01-01").cast("timestamp_ntz"), F.col("timestamp")) / (7 * 24 * 60))
+    active = {r["week"]: r["users"] for r in events.groupBy(week.alias("week")).agg(F.count_distinct("user_id").alias("users")).collect()}
+    assert active[0] > 5_000
+    for number, share in enumerate([1, 0.9, 0.765, 0.612, 0.459, 0.321, 0.209, 0.125]):
+        assert abs(active[number] / active[0] - share) <= 0.02
+
+
+def test_search_log_has_the_stated_means(spark, data_dir):
+    log = jobs.run_generate_searches(spark, data_dir, users=3_000, bursts=10, seed=2)
+    searches, users, clicks = log.agg(F.count("*"), F.count_distinct("user_id"), F.avg(F.size("clicked_product_ids"))).first()
+    assert abs(searches / users / 20 - 1) <= 0.02 and abs(clicks / 1.5 - 1) <= 0.03
+
+
 def test_searches_laws(spark, data_dir):
     log = jobs.run_generate_searches(spark, data_dir, users=300, bursts=10, seed=9)
     per_user = log.groupBy("user_id").count().agg(F.min("count"), F.max("count")).first()
@@ -69,3 +84,17 @@ def test_generated_users_and_products(spark, data_dir):
     )
     assert outside.count() == 0
     assert prods.exceptAll(jobs.run_generate_products(spark, data_dir, n=500, seed=11)).count() == 0
+
+
+def test_search_times_do_not_depend_on_the_session_zone(spark, small_dir):
+    found, before = [], spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            # New York's clocks went forward on 9 March 2025.
+            log = jobs.run_generate_searches(spark, small_dir, users=200, as_of="2025-03-20 00:00:00")
+            found.append(sorted(r["timestamp"] for r in log.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found[0] == found[1]
+    assert {len(text) for text in found[0]} == {26}
