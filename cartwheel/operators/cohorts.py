@@ -22,6 +22,8 @@ from cartwheel.operators.kpis import PURCHASE, money, price_as_decimal
 HORIZON_WEEKS = 8
 LAST_WEEK = HORIZON_WEEKS - 1
 HLL_LG_CONFIG_K = 14
+# A sketch keeps up to 2 to this power users, 2 MB.
+THETA_LG_ENTRIES = 18
 
 
 def signed_up_users(shoppers: DataFrame) -> DataFrame:
@@ -149,6 +151,42 @@ def approx_cohort_retention_counts(
     )
 
 
+def signup_sketches(shoppers: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """A sketch of the users of each ``cohort_month`` and ``first_week``.
+
+    The first week is the one that starts with or right after the signup: offset 0.
+    """
+    monday = week_start("signup_date")
+    at_midnight = F.col("signup_date") == monday.cast("timestamp_ntz")
+    first_week = F.when(at_midnight, monday).otherwise(F.date_add(monday, 7))
+    return signed_up_users(shoppers).groupBy("cohort_month", first_week.alias("first_week")).agg(
+        F.theta_sketch_agg("user_id", lg_entries).alias("users")
+    )
+
+
+def activity_sketches(events: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """A sketch of the active users of each ``week``."""
+    timed = events.where("timestamp IS NOT NULL AND user_id IS NOT NULL")
+    return timed.groupBy(week_start("timestamp").alias("week")).agg(F.theta_sketch_agg("user_id", lg_entries).alias("active"))
+
+
+def retention_from_sketches(signups: DataFrame, activity: DataFrame) -> DataFrame:
+    """Retention counts from sketches alone: no event is joined to a user.
+
+    Users common to both sketches are estimated.  That is exact while neither sketch
+    is full; beyond, the error grows as a cohort gets small beside a week's users.
+    """
+    weeks = F.posexplode(F.transform(F.sequence(F.lit(0), F.lit(LAST_WEEK)), lambda w: F.date_add("first_week", w * 7)))
+    common = F.theta_sketch_estimate(F.theta_intersection("users", "active"))
+    return (
+        signups.select("cohort_month", "users", weeks.alias("week_number", "week"))
+        .join(activity, "week")
+        .groupBy("cohort_month", "week_number")
+        .agg(F.sum(common).alias("active_users"))
+        .where("active_users > 0")
+    )
+
+
 def cohort_rows(counts: DataFrame) -> DataFrame:
     """One row per cohort with ``weeks``: the 8 active-user counts, zero-filled.
 

@@ -1,8 +1,10 @@
 """Violation counts of the store's key, not-null and reference rules.
 
-Each feed is scanned once with one aggregate (row count, distinct keys and
-null counts together); the two reference rules count the events of each key
-and anti-join these counts with the distinct keys of the dimensions.  The result always has all thirteen rows.
+Each feed's null counts come from one aggregate.  Repeated event ids are counted
+with bitmaps: ids are numbers given out one after the other, so every task turns its
+rows into a few bitmaps, and only these are shuffled.  The two reference rules count
+the events of each key and anti-join these counts with the distinct keys of the
+dimensions.  The result always has all thirteen rows.
 """
 
 from __future__ import annotations
@@ -20,16 +22,34 @@ NOT_NULL = {
 }
 
 
-def _rule_rows(table: str, df: DataFrame) -> DataFrame:
+# Ids per bitmap of 4 KB; sparser ids than one in 64 are cheaper to shuffle themselves.
+SPARSE = 64
+
+
+def repeated_numbers(df: DataFrame, key: str) -> DataFrame:
+    """``violations``: rows of a whole-number key beyond the first of each value."""
+    rows, low, high = df.agg(F.count(key), F.min(key), F.max(key)).first()
+    if rows and high - low > SPARSE * rows:
+        return df.agg((F.count("*") - F.count_distinct(key)).alias("violations"))
+    marked = df.groupBy(F.bitmap_bucket_number(key)).agg(
+        F.count("*").alias("rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("ids")
+    )
+    return marked.agg(F.coalesce(F.sum(F.col("rows") - F.col("ids")), F.lit(0)).alias("violations"))
+
+
+def _key_rows(table: str, df: DataFrame) -> DataFrame:
     key = PRIMARY_KEYS[table]
-    cols = NOT_NULL[table]
-    agg = df.agg(
-        (F.count("*") - F.count_distinct(key)).alias("pk"),
-        *[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in cols],
+    counted = repeated_numbers(df, key) if table == "shop_events" else df.agg((F.count("*") - F.count_distinct(key)).alias("violations"))
+    return counted.select(
+        F.lit(table).alias("table_name"), F.lit("primary_key").alias("rule"), F.lit(key).alias("column_name"),
+        F.col("violations").cast("long"),
     )
-    pairs = [F.struct(F.lit("primary_key").alias("rule"), F.lit(key).alias("column_name"),
-                      F.col("pk").alias("violations"))]
-    pairs += [
+
+
+def _null_rows(table: str, df: DataFrame) -> DataFrame:
+    cols = NOT_NULL[table]
+    agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"nn_{c}") for c in cols])
+    pairs = [
         F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
                  F.col(f"nn_{c}").alias("violations"))
         for c in cols
@@ -51,10 +71,9 @@ def _orphans(events: DataFrame, dim: DataFrame, column: str) -> DataFrame:
 
 
 def constraint_audit(shoppers: DataFrame, products: DataFrame, events: DataFrame) -> DataFrame:
+    feeds = {"shoppers": shoppers, "products": products, "shop_events": events}
     parts = [
-        _rule_rows("shoppers", shoppers),
-        _rule_rows("products", products),
-        _rule_rows("shop_events", events),
+        *(rows(table, df) for table, df in feeds.items() for rows in (_key_rows, _null_rows)),
         _orphans(events.select("user_id"), shoppers, "user_id"),
         _orphans(events.select("product_id"), products, "product_id"),
     ]

@@ -100,3 +100,16 @@ def run_cohort_report(spark: SparkSession, data_dir: str, output_dir: str | None
     store.write_table(cohorts.retention_trend_from(grid), f"{out}/retention_trend")
     store.write_table(cohorts.best_cohort_from(grid), f"{out}/best_cohort")
     return grid
+
+
+def run_retention_from_sketches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Estimated retention counts, from stored sketches of signups and of weekly activity.
+
+    A sketch is a few megabytes however many events a week has, so the tables also
+    answer later questions about the overlap of cohorts and weeks.
+    """
+    out = output_dir or new_work_dir(spark, "retention_sketches")
+    shoppers, events = _feeds(spark, data_dir)
+    signups = store.replace_table(cohorts.signup_sketches(shoppers), f"{out}/signup_sketches")
+    activity = store.replace_table(cohorts.activity_sketches(events), f"{out}/activity_sketches")
+    return cohorts.retention_from_sketches(signups, activity)

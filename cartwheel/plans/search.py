@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import conversion, query_vectors, searches, vector_lookup
+from cartwheel.operators import conversion, query_vectors, searches, spelling, vector_lookup
 from cartwheel.plans.segmentation import recent_documents, search_documents
 from cartwheel.session import ensure_checkpoint_dir, new_work_dir
 from cartwheel.sources import store
@@ -103,3 +103,9 @@ def run_learn_query_vectors(spark: SparkSession, data_dir: str, seed: int = 42,
     out = output_dir or new_work_dir(spark, "learned_vectors")
     learned = query_vectors.learn_vectors(search_documents(spark, data_dir), seed)
     return store.replace_table(learned, f"{out}/query_vectors")
+
+
+def run_correct_search_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases of the vector lookup that misspelt searches may have meant."""
+    ensure_checkpoint_dir(spark)
+    return spelling.suggest_spelling(search_documents(spark, data_dir), read_query_vectors(spark, data_dir))
