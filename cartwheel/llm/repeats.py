@@ -1,13 +1,22 @@
 """Removing passages that an earlier document already has.
 
-Texts are compared as bytes through their suffixes: sampled splitters deal the
-suffixes into ranges by their leading bytes, each range is sorted, and equal
-neighbours of ``LENGTH`` bytes are repeats.  Splitters never part equal
-strings, so no repeat crosses a boundary.
-
-Only suffixes that can repeat are sorted.  Every string of ``LENGTH`` bytes is
-named by the least hash of the 16-byte strings in it.  Equal strings have equal
-names, so a string whose name occurs in one document only is unique.
+Texts are compared as bytes through their suffixes: every string of ``LENGTH`` bytes
+that also begins in a document with a smaller id is a repeat.
+
+One row per string would be many times the input, so strings are first taken in
+runs.  Each string has an anchor, the ``SEED`` bytes in it with the least hash.
+Equal strings have equal anchors in equal places, and neighbouring strings mostly
+share theirs, which makes a run.  Sampled splitters deal the runs into ranges by
+anchor and content, and each range is sorted.
+
+* A run that came in an earlier document is a repeat as a whole.
+* A run whose anchor occurs nowhere else has no repeats.
+* The others have the anchor in common with a different run and may share some of
+  their strings.  Their suffixes are sorted range by range, eight bytes at a time,
+  going on only with those that are still equal.
+
+A range can end inside an anchor.  Both sides then leave the first document of every
+string they hold open, and these few are compared across the ranges.
 """
 
 from __future__ import annotations
@@ -16,58 +25,191 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from cartwheel.llm.tables import read_documents
 from cartwheel.session import new_work_dir
 
 LENGTH = 50
-_SEED_DOUBLINGS = (1, 2, 4, 8)
-ROWS = 200_000
+SEED_DOUBLINGS = (1, 2, 4)
+SEED = 1 + sum(SEED_DOUBLINGS)
+# Runs compared at a time; a larger group is compared across ranges.
+BLOCK = 20_000
+DOC = ["doc_id", "digest"]
 
 
-def names(raw: bytes) -> np.ndarray:
-    """For each start of a string of ``LENGTH`` bytes, the string's name."""
+def runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First start, number of strings and anchor hash of each run of a text."""
     if len(raw) < LENGTH:
-        return np.zeros(0, dtype=np.int64)
+        return (np.zeros(0, dtype=np.int64),) * 3
     value = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)
-    for step in _SEED_DOUBLINGS:
+    for step in SEED_DOUBLINGS:
         value = (value[:-step] * np.uint64(0x9E3779B97F4A7C15)) ^ (value[step:] * np.uint64(0xC2B2AE3D27D4EB4F))
         value ^= value >> np.uint64(31)
-    span, width = LENGTH - 2 * _SEED_DOUBLINGS[-1] + 1, 1
+    # The place of the least value in each window, the first of equal ones.
+    least, span, width = np.arange(len(value)), LENGTH - SEED + 1, 1
     while width < span:
         step = min(width, span - width)
-        value = np.minimum(value[:-step], value[step:])
+        left, right = least[:-step], least[step:]
+        least = np.where(value[left] <= value[right], left, right)
         width += step
-    return value.view(np.int64)
+    starts = np.flatnonzero(np.diff(least, prepend=-1))
+    return starts, np.diff(starts, append=len(least)), value[least[starts]].view(np.int64)
+
+
+def list_runs(docs: DataFrame) -> DataFrame:
+    """``anchor``, ``content`` (hashes), document, ``start`` and ``strings`` of every run."""
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, digest, raw in batch.itertuples(index=False):
+                starts, strings, anchors = runs(raw)
+                ends = (starts + strings + LENGTH - 1).tolist()
+                content = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends)]
+                yield pd.DataFrame(
+                    {"anchor": anchors.astype(np.int32), "content": np.array(content, dtype=np.uint64).view(np.int64),
+                     "doc_id": doc_id, "digest": digest, "start": starts, "strings": strings}
+                )
+
+    return docs.select(*DOC, "raw").mapInPandas(
+        listed, "anchor int, content bigint, doc_id bigint, digest bigint, start bigint, strings bigint"
+    )
+
 
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted columns differs from the row before."""
+    new = np.ones(len(columns[0]), dtype=bool)
+    new[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return new
 
-def repeated_starts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``starts`` of its strings that begin in a smaller ``doc_id``
-    too; ``docs`` has unique ids and ``raw`` bytes."""
 
-    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def sort_runs(listed: DataFrame) -> DataFrame:
+    """The runs that are repeats as a whole (``settled``), and those that may share strings."""
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Of the last anchor: runs not given out yet, whether others share it, and
+        # the last content with its first document.
+        held, opened, before = None, None, None
         for batch in batches:
-            batch["name"] = [np.unique(names(raw)) for raw in batch.pop("raw")]
-            yield batch
+            anchor, content, doc = (batch[c].to_numpy() for c in ("anchor", "content", "doc_id"))
+            new = changes(anchor, content)
+            first = doc[np.flatnonzero(new)]
+            if before is None:
+                # What came in the range before this one isn't known.
+                opened = anchor[0]
+            elif before[:2] == (anchor[0], content[0]):
+                first[0] = before[2]
+            first = first[np.cumsum(new) - 1]
+            before = (anchor[-1], content[-1], first[-1])
+            yield batch[doc > first].assign(settled=True)[columns]
+
+            rows = pd.concat([held, batch[doc == first]], ignore_index=True)
+            held = None
+            if len(rows):
+                anchors = rows["anchor"].to_numpy()
+                group = np.cumsum(changes(anchors)) - 1
+                contents = np.bincount(group, weights=changes(anchors, rows["content"].to_numpy()))
+                shared = (contents[group] > 1) | (anchors == opened)
+                yield rows[shared].assign(settled=False)[columns]
+                held = rows[~shared & (anchors == anchor[-1])]
+                opened = anchor[-1] if opened == anchor[-1] or (shared & (anchors == anchor[-1])).any() else None
+            elif opened != anchor[-1]:
+                opened = None
+        if held is not None:
+            yield held.assign(settled=False)[columns]
+
+    columns = ["anchor", *DOC, "start", "strings", "settled"]
+    keys = ["anchor", "content", "doc_id"]
+    ranges = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return listed.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys).mapInPandas(
+        mark, "anchor int, doc_id bigint, digest bigint, start bigint, strings bigint, settled boolean"
+    )
+
+
+def group_equal(raw: np.ndarray, places: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Numbers of the places, equal only where group and the ``LENGTH`` bytes are equal.
 
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A multikey sort: each round sorts by the next eight bytes, and only places that
+    are still equal to another one go on.  Places that end up alone get -1.
+    """
+    words = np.ndarray(len(raw) - 7, dtype=">u8", buffer=raw, strides=(1,))
+    found, rest = np.full(len(places), -1, dtype=np.int64), np.arange(len(places))
+    for shift in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+        key = words[places[rest] + shift].astype(np.uint64)
+        order = np.lexsort((key, group))
+        key, group, rest = key[order], group[order], rest[order]
+        group = np.cumsum(changes(key, group)) - 1
+        tied = np.bincount(group, minlength=1)[group] > 1
+        group, rest = group[tied], rest[tied]
+    found[rest] = group
+    return found
+
+
+def compare_strings(rows: pd.DataFrame, edges: set[int]) -> pd.DataFrame:
+    """Repeats among the strings of runs with equal anchors.
+
+    Consecutive ones are one row.  For the anchors in ``edges``, the first document of
+    each string follows with the ``string`` itself.
+    """
+    sizes = rows["strings"].to_numpy()
+    row = np.repeat(np.arange(len(rows)), sizes)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    lengths = sizes + LENGTH - 1
+    places = (np.cumsum(lengths) - lengths)[row] + within
+    raw = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
+    doc, start = rows["doc_id"].to_numpy()[row], rows["start"].to_numpy()[row] + within
+
+    same = group_equal(raw, places, rows["anchor"].to_numpy()[row])
+    first, tied = doc.copy(), same >= 0
+    if tied.any():
+        least = np.full(same.max() + 1, np.iinfo(np.int64).max)
+        np.minimum.at(least, same[tied], doc[tied])
+        first[tied] = least[same[tied]]
+    later = np.flatnonzero(doc > first)
+    heads = np.flatnonzero(changes(row[later], later - np.arange(len(later)))) if len(later) else later
+    left = np.flatnonzero((doc == first) & np.isin(rows["anchor"], list(edges))[row])
+    chosen = np.concatenate([later[heads], left])
+    return pd.DataFrame(
+        {
+            "doc_id": doc[chosen],
+            "digest": rows["digest"].to_numpy()[row[chosen]],
+            "start": start[chosen],
+            "strings": np.concatenate([np.diff(heads, append=len(later)), np.ones(len(left), dtype=np.int64)]),
+            "string": [None] * len(heads) + [raw[p : p + LENGTH].tobytes() for p in places[left]],
+        }
+    )
+
+
+def compare_runs(shared: DataFrame) -> DataFrame:
+    """Repeats among the strings of runs that have their ``anchor`` in common."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, edges = None, set()
         for batch in batches:
-            for key, raw, shared in zip(batch["doc_id"], batch["raw"], batch["names"]):
-                starts = np.flatnonzero(np.isin(names(raw), shared))
-                for i in range(0, len(starts), ROWS):
-                    part = starts[i : i + ROWS]
-                    yield pd.DataFrame({"doc_id": key, "start": part, "suffix": [raw[s : s + LENGTH] for s in part]})
-
-    named = docs.mapInPandas(name, "doc_id bigint, name array<bigint>").select("doc_id", F.explode("name").alias("name"))
-    shared = named.groupBy("name").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    by_doc = named.join(shared.select("name"), "name").groupBy("doc_id").agg(F.collect_list("name").alias("names"))
-    rows = docs.join(by_doc, "doc_id").select("doc_id", "raw", "names")
-    ranges = rows.mapInPandas(suffixes, "doc_id bigint, start bigint, suffix binary").repartitionByRange("suffix")
-    first = F.min("doc_id").over(Window.partitionBy("suffix"))
-    later = ranges.withColumn("first", first).where("doc_id > first")
-    return later.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
+            rows = pd.concat([held, batch], ignore_index=True)
+            edges = edges or {rows["anchor"].iloc[0]}
+            last = rows["anchor"] == rows["anchor"].iloc[-1]
+            if last.sum() > BLOCK:
+                # Too many to hold: the rest of this anchor is compared across parts.
+                edges.add(rows["anchor"].iloc[-1])
+                last &= False
+            if not last.all():
+                yield compare_strings(rows[~last], edges)
+            held = rows[last]
+        if held is not None and len(held):
+            yield compare_strings(held, edges | {held["anchor"].iloc[-1]})
+
+    ranges = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = shared.repartitionByRange(ranges, "anchor", "doc_id").sortWithinPartitions("anchor").mapInPandas(
+        compare, "doc_id bigint, digest bigint, start bigint, strings bigint, string binary"
+    )
+    # A string left open is there once per range at most, but for its first document.
+    key = F.coalesce("string", F.encode(F.concat_ws(" ", *DOC, "start"), "UTF-8"))
+    first = F.min("doc_id").over(Window.partitionBy(key))
+    return found.withColumn("first", first).where("string IS NULL OR doc_id > first").select(*DOC, "start", "strings")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -75,43 +217,48 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
     bytes) and ``kept``, the remaining bytes.  Strings are judged on the texts
-    as they came.  A null text is empty; so are texts under ``LENGTH`` bytes
-    free of repeats.  Rows without a ``doc_id`` are left out, and of rows that
-    repeat one, the first text in order counts.
+    as they came.  A null text is empty; texts under ``LENGTH`` bytes are free of
+    repeats.  Rows without a ``doc_id`` are left out; rows that repeat one don't count
+    as earlier than each other.
     """
 
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, digest, raw, found in batch[[*DOC, "raw", "runs"]].itertuples(index=False):
+                part = pd.DataFrame(list(found), columns=["anchor", "start", "strings"])
+                ends = part["start"] + part["strings"] + LENGTH - 1
+                yield part.assign(doc_id=doc_id, digest=digest, bytes=[raw[a:b] for a, b in zip(part["start"], ends)])
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, raw, starts, copied in zip(batch["doc_id"], batch["raw"], batch["starts"], batch["copied"]):
+            for key, raw, starts, strings in zip(batch["doc_id"], batch["raw"], batch["starts"], batch["strings"]):
                 edges = np.zeros(len(raw) + 1, dtype=np.int64)
-                if copied and len(raw) >= LENGTH:
-                    edges[0], edges[-1] = 1, -1
-                elif starts is not None:
-                    starts = np.asarray(starts, dtype=np.int64)
-                    np.add.at(edges, starts, 1)
-                    np.add.at(edges, starts + LENGTH, -1)
+                if starts is not None:
+                    np.add.at(edges, starts.astype(np.int64), 1)
+                    np.add.at(edges, (starts + strings).astype(np.int64) + LENGTH - 1, -1)
                 gone = np.cumsum(edges[:-1]) > 0
                 kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
-                runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((key, len(raw), int(gone.sum()), runs, kept))
+                spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
+                rows.append((key, len(raw), int(gone.sum()), spans, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     spark = docs.sparkSession
-    texts = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
-        F.encode(F.coalesce(F.min("text"), F.lit("")), "UTF-8").alias("raw")
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("digest"), F.encode(text, "UTF-8").alias("raw")
     )
-    # Of equal texts only the first is compared; the others are repeats as a whole.
-    digest = F.sha2("raw", 256)
-    folder = new_work_dir(spark, "distinct-texts")
-    texts.withColumn("digest", digest).write.parquet(folder)
+    folder = new_work_dir(spark, "sorted-runs")
+    sort_runs(list_runs(texts)).write.parquet(folder)
     stored = spark.read.parquet(folder)
-    firsts = stored.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id", F.lit(False).alias("copied"))
-    marked = stored.join(firsts, "doc_id", "left").select("doc_id", "raw", F.coalesce("copied", F.lit(True)).alias("copied"))
-    starts = repeated_starts(marked.where("not copied").select("doc_id", "raw"))
-    return marked.join(starts, "doc_id", "left").mapInPandas(
-        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    )
+
+    opened = stored.where("NOT settled").groupBy(*DOC).agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("runs"))
+    schema = "anchor int, start bigint, strings bigint, doc_id bigint, digest bigint, bytes binary"
+    shared = texts.join(opened, DOC).mapInPandas(extract, schema)
+    repeats = stored.where("settled").select(*DOC, "start", "strings").union(compare_runs(shared))
+    spans = repeats.groupBy(*DOC).agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
+    spans = spans.select(*DOC, F.col("spans.start").alias("starts"), F.col("spans.strings").alias("strings"))
+    return texts.join(spans, DOC, "left").mapInPandas(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
 def run_repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
