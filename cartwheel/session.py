@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  AQE re-plans joins and aggregations at run
 # time, coalesces small shuffle partitions and splits skewed join partitions
@@ -82,3 +82,23 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     ensure_checkpoint_dir(spark)
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+# Lets Spark delete a query's shuffle files when the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def write_work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh work folder and return it read back.
+
+    The shuffle files behind it are freed, so a job of several such steps needs the
+    disk of its largest one, not of all.
+    """
+    spark, folder = df.sparkSession, new_work_dir(df.sparkSession, name)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.parquet(folder)
