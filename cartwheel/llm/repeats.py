@@ -31,11 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from cartwheel.llm.tables import read_documents
-from cartwheel.session import new_work_dir
+from cartwheel.session import write_work_table
 
 LENGTH = 50
-SEED_DOUBLINGS = (1, 2, 4)
+SEED_DOUBLINGS = (1, 2, 4, 8)
 SEED = 1 + sum(SEED_DOUBLINGS)
+# Documents from which the splitters of the ranges are taken.
+SAMPLE = 2000
 # Runs compared at a time; a larger group is compared across ranges.
 BLOCK = 20_000
 DOC = ["doc_id", "digest"]
@@ -49,36 +51,64 @@ def runs(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     for step in SEED_DOUBLINGS:
         value = (value[:-step] * np.uint64(0x9E3779B97F4A7C15)) ^ (value[step:] * np.uint64(0xC2B2AE3D27D4EB4F))
         value ^= value >> np.uint64(31)
-    # The place of the least value in each window, the first of equal ones.
-    least, span, width = np.arange(len(value)), LENGTH - SEED + 1, 1
+    # The least 32-bit hash in each window with its place, the first of equal ones.
+    least = (value & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(value), dtype=np.uint64)
+    span, width = LENGTH - SEED + 1, 1
     while width < span:
         step = min(width, span - width)
-        left, right = least[:-step], least[step:]
-        least = np.where(value[left] <= value[right], left, right)
+        least = np.minimum(least[:-step], least[step:])
         width += step
-    starts = np.flatnonzero(np.diff(least, prepend=-1))
-    return starts, np.diff(starts, append=len(least)), value[least[starts]].view(np.int64)
+    starts = np.flatnonzero(changes(least))
+    return starts, np.diff(starts, append=len(least)), (least[starts] >> np.uint64(32)).astype(np.int64)
 
 
-def list_runs(docs: DataFrame) -> DataFrame:
-    """``anchor``, ``content`` (hashes), document, ``start`` and ``strings`` of every run."""
+def hash_content(raw: bytes, starts: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each run, as a signed number."""
+    ends = starts + strings + LENGTH - 1
+    hashes = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    return np.array(hashes, dtype=np.uint64).view(np.int64)
+
+
+def sort_key(anchor: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """The order of the ranges: by anchor, then by content."""
+    return (anchor << 31) | (content >> 33 & 0x7FFFFFFF)
+
+
+def deal(key: np.ndarray, splitters: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+    """The range of each key.  One that takes up several ranges is dealt over them."""
+    low, high = np.searchsorted(splitters, key, "left"), np.searchsorted(splitters, key, "right")
+    return np.where(low == high, low, low + 1 + doc_id % np.maximum(high - low, 1)).astype(np.int32)
+
+
+def list_runs(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
+    """``range``, ``anchor``, ``content`` hash, document, ``start`` and ``strings`` of every run."""
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, digest, raw in batch.itertuples(index=False):
-                starts, strings, anchors = runs(raw)
-                ends = (starts + strings + LENGTH - 1).tolist()
-                content = [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends)]
-                yield pd.DataFrame(
-                    {"anchor": anchors.astype(np.int32), "content": np.array(content, dtype=np.uint64).view(np.int64),
-                     "doc_id": doc_id, "digest": digest, "start": starts, "strings": strings}
-                )
+            found = [runs(raw) for raw in batch["raw"]]
+            counts = [len(starts) for starts, _, _ in found]
+            content = [hash_content(raw, starts, strings) for raw, (starts, strings, _) in zip(batch["raw"], found)]
+            start, strings, anchor = (np.concatenate(column) for column in zip(*found))
+            doc_id, content = np.repeat(batch["doc_id"].to_numpy(), counts), np.concatenate(content)
+            yield pd.DataFrame(
+                {"range": deal(sort_key(anchor, content), splitters, doc_id), "anchor": anchor, "content": content, "doc_id": doc_id,
+                 "digest": np.repeat(batch["digest"].to_numpy(), counts), "start": start, "strings": strings}
+            )
 
     return docs.select(*DOC, "raw").mapInPandas(
-        listed, "anchor int, content bigint, doc_id bigint, digest bigint, start bigint, strings bigint"
+        listed, "range int, anchor bigint, content bigint, doc_id bigint, digest bigint, start bigint, strings bigint"
     )
 
 
+def sample_splitters(docs: DataFrame, ranges: int) -> np.ndarray:
+    """Keys that part the runs into ranges of about equal size, from a sample of documents."""
+    share = min(1.0, SAMPLE / max(1, docs.count()))
+    sample = list_runs(docs.sample(share, seed=1), np.zeros(0, dtype=np.int64))
+    key = F.shiftleft("anchor", 31).bitwiseOR(F.shiftright("content", 33).bitwiseAND(0x7FFFFFFF))
+    cuts = sample.agg(F.percentile_approx(key, [i / ranges for i in range(1, ranges)] or [0.5])).first()[0]
+    return np.array(cuts or [], dtype=np.int64)[: ranges - 1]
+
+
 def changes(*columns: np.ndarray) -> np.ndarray:
     """Whether each row of sorted columns differs from the row before."""
     new = np.ones(len(columns[0]), dtype=bool)
@@ -86,7 +116,7 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return new
 
 
-def sort_runs(listed: DataFrame) -> DataFrame:
+def sort_runs(listed: DataFrame, ranges: int) -> DataFrame:
     """The runs that are repeats as a whole (``settled``), and those that may share strings."""
 
     def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -122,10 +152,8 @@ def sort_runs(listed: DataFrame) -> DataFrame:
             yield held.assign(settled=False)[columns]
 
     columns = ["anchor", *DOC, "start", "strings", "settled"]
-    keys = ["anchor", "content", "doc_id"]
-    ranges = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return listed.repartitionByRange(ranges, *keys).sortWithinPartitions(*keys).mapInPandas(
-        mark, "anchor int, doc_id bigint, digest bigint, start bigint, strings bigint, settled boolean"
+    return listed.repartitionById(ranges, "range").drop("range").sortWithinPartitions("anchor", "content", "doc_id").mapInPandas(
+        mark, "anchor bigint, doc_id bigint, digest bigint, start bigint, strings bigint, settled boolean"
     )
 
 
@@ -183,7 +211,7 @@ def compare_strings(rows: pd.DataFrame, edges: set[int]) -> pd.DataFrame:
     )
 
 
-def compare_runs(shared: DataFrame) -> DataFrame:
+def compare_runs(shared: DataFrame, ranges: int) -> DataFrame:
     """Repeats among the strings of runs that have their ``anchor`` in common."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,8 +230,7 @@ def compare_runs(shared: DataFrame) -> DataFrame:
         if held is not None and len(held):
             yield compare_strings(held, edges | {held["anchor"].iloc[-1]})
 
-    ranges = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = shared.repartitionByRange(ranges, "anchor", "doc_id").sortWithinPartitions("anchor").mapInPandas(
+    found = shared.repartitionById(ranges, "range").drop("range").sortWithinPartitions("anchor").mapInPandas(
         compare, "doc_id bigint, digest bigint, start bigint, strings bigint, string binary"
     )
     # A string left open is there once per range at most, but for its first document.
@@ -222,12 +249,27 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     as earlier than each other.
     """
 
+    spark = docs.sparkSession
+    text = F.coalesce("text", F.lit(""))
+    texts = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("digest"), F.encode(text, "UTF-8").alias("raw")
+    )
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splitters = sample_splitters(texts, ranges)
+
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The bytes of runs that may share strings."""
         for batch in batches:
-            for doc_id, digest, raw, found in batch[[*DOC, "raw", "runs"]].itertuples(index=False):
-                part = pd.DataFrame(list(found), columns=["anchor", "start", "strings"])
-                ends = part["start"] + part["strings"] + LENGTH - 1
-                yield part.assign(doc_id=doc_id, digest=digest, bytes=[raw[a:b] for a, b in zip(part["start"], ends)])
+            counts = [len(starts) for starts in batch["starts"]]
+            columns = {name: np.concatenate(batch[name].to_list()) for name in ("anchors", "starts", "strings")}
+            spans = [(raw, a, b) for raw, a, b in zip(batch["raw"], batch["starts"], batch["strings"])]
+            content = np.concatenate([hash_content(*span) for span in spans])
+            doc_id = np.repeat(batch["doc_id"].to_numpy(), counts)
+            yield pd.DataFrame(
+                {"range": deal(sort_key(columns["anchors"], content), splitters, doc_id), "anchor": columns["anchors"], "start": columns["starts"],
+                 "strings": columns["strings"], "doc_id": doc_id, "digest": np.repeat(batch["digest"].to_numpy(), counts),
+                 "bytes": [raw[i : i + n + LENGTH - 1] for raw, a, b in spans for i, n in zip(a.tolist(), b.tolist())]}
+            )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -243,19 +285,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 rows.append((key, len(raw), int(gone.sum()), spans, kept))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    spark = docs.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.where("doc_id IS NOT NULL").select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("digest"), F.encode(text, "UTF-8").alias("raw")
+    stored = write_work_table(sort_runs(list_runs(texts, splitters), ranges), "sorted-runs")
+    listed = F.collect_list(F.struct("anchor", "start", "strings")).alias("runs")
+    opened = stored.where("NOT settled").groupBy(*DOC).agg(listed).select(
+        *DOC, F.col("runs.anchor").alias("anchors"), F.col("runs.start").alias("starts"), F.col("runs.strings").alias("strings")
     )
-    folder = new_work_dir(spark, "sorted-runs")
-    sort_runs(list_runs(texts)).write.parquet(folder)
-    stored = spark.read.parquet(folder)
-
-    opened = stored.where("NOT settled").groupBy(*DOC).agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("runs"))
-    schema = "anchor int, start bigint, strings bigint, doc_id bigint, digest bigint, bytes binary"
+    schema = "range int, anchor bigint, start bigint, strings bigint, doc_id bigint, digest bigint, bytes binary"
     shared = texts.join(opened, DOC).mapInPandas(extract, schema)
-    repeats = stored.where("settled").select(*DOC, "start", "strings").union(compare_runs(shared))
+    compared = write_work_table(compare_runs(shared, ranges), "shared-strings")
+
+    repeats = stored.where("settled").select(*DOC, "start", "strings").union(compared)
     spans = repeats.groupBy(*DOC).agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
     spans = spans.select(*DOC, F.col("spans.start").alias("starts"), F.col("spans.strings").alias("strings"))
     return texts.join(spans, DOC, "left").mapInPandas(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
