@@ -13,6 +13,10 @@ radius leaves out less than one such window in 100,000.
 
 A window without any shingle of the benchmark has similarity 0 to every item,
 so windows are only laid where such a shingle occurs.
+
+Punctuation and case don't count, and of scripts without spaces each character is a
+word.  Items of fewer than five words have no shingle, and their few words also stand
+in harmless sentences: they leak where they are a whole line.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import read_documents
-from cartwheel.llm.words import let, shingle_hashes, words_of
+from cartwheel.llm.words import shingle_hashes, terms_of
 from cartwheel.session import ensure_checkpoint_dir
 from cartwheel.sources.tables import table_path
 
@@ -35,8 +39,8 @@ BROADCAST_SHINGLES = 5_000_000
 
 
 def shingles_of(text: Column) -> Column:
-    """Hashes of the five-word shingles of a text in any case."""
-    return shingle_hashes(words_of(F.lower(text)), SHINGLE_WORDS)
+    """Hashes of the five-word shingles of a text."""
+    return shingle_hashes(terms_of(text), SHINGLE_WORDS)
 
 
 def simhash(hashes: Column) -> Column:
@@ -66,18 +70,31 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def find_lines(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Items of one to four words that are a whole line of a document."""
+    terms = terms_of(F.col("text"))
+    short = items.select("item_id", terms.alias("terms")).where(F.size("terms").between(1, SHINGLE_WORDS - 1)).distinct()
+    if short.isEmpty():
+        return docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, start int, n_words int, similarity double")
+    lines = docs.select("doc_id", F.transform(F.split("text", "\n"), lambda line: terms_of(line)).alias("lines"))
+    found = lines.select("doc_id", "lines", F.posexplode("lines").alias("line", "terms")).join(short, "terms")
+    before = F.aggregate(F.slice("lines", 1, F.col("line")), F.lit(0), lambda n, line: n + F.size(line))
+    return found.groupBy("doc_id", "item_id").agg(
+        F.min(before).alias("start"), F.first(F.size("terms")).alias("n_words"), F.lit(1.0).alias("similarity")
+    )
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Benchmark items found in documents.
 
     ``items`` has ``item_id`` and ``text``.  Returns a row per ``doc_id`` and
     ``item_id``: the ``start`` of the most similar window and its length
-    ``n_words``, in words, and the ``similarity``.  Null texts, and items of
-    fewer than five words, have no shingles and match nothing.  Rows that share
-    a ``doc_id`` count as one document.
+    ``n_words``, in words, and the ``similarity``.  Null texts and items without
+    words match nothing.  Rows that share a ``doc_id`` count as one document.
     """
     # Read three times below.
     known = (
-        items.select("item_id", F.size(words_of(F.lower("text"))).alias("n_words"), shingles_of(F.col("text")).alias("shingles"))
+        items.select("item_id", F.size(terms_of(F.col("text"))).alias("n_words"), shingles_of(F.col("text")).alias("shingles"))
         .where(F.size("shingles") > 0)
         .dropDuplicates(["item_id", "shingles"])
         .checkpoint()
@@ -117,9 +134,10 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         .where(F.col("similarity") >= SIMILARITY)
     )
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words")).alias("best")
-    return near.groupBy("doc_id", "item_id").agg(best).select(
+    long_items = near.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("start"), "best.n_words", "best.similarity"
     )
+    return long_items.union(find_lines(docs, items))
 
 
 def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,10 +74,12 @@ def sort_key(anchor: np.ndarray, content: np.ndarray) -> np.ndarray:
     return (anchor << 31) | (content >> 33 & 0x7FFFFFFF)
 
 
-def deal(key: np.ndarray, splitters: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
+def deal(key: np.ndarray, splitters: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The range of each key.  One that takes up several ranges is dealt over them."""
     low, high = np.searchsorted(splitters, key, "left"), np.searchsorted(splitters, key, "right")
-    return np.where(low == high, low, low + 1 + doc_id % np.maximum(high - low, 1)).astype(np.int32)
+    # By place too: one text can repeat itself very often.
+    card = (doc_id * 40503 + start) * 40503 >> 8 & 0xFFFFFF
+    return np.where(low == high, low, low + 1 + card % np.maximum(high - low, 1)).astype(np.int32)
 
 
 def list_runs(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
@@ -91,7 +93,7 @@ def list_runs(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
             start, strings, anchor = (np.concatenate(column) for column in zip(*found))
             doc_id, content = np.repeat(batch["doc_id"].to_numpy(), counts), np.concatenate(content)
             yield pd.DataFrame(
-                {"range": deal(sort_key(anchor, content), splitters, doc_id), "anchor": anchor, "content": content, "doc_id": doc_id,
+                {"range": deal(sort_key(anchor, content), splitters, doc_id, start), "anchor": anchor, "content": content, "doc_id": doc_id,
                  "digest": np.repeat(batch["digest"].to_numpy(), counts), "start": start, "strings": strings}
             )
 
@@ -266,7 +268,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             content = np.concatenate([hash_content(*span) for span in spans])
             doc_id = np.repeat(batch["doc_id"].to_numpy(), counts)
             yield pd.DataFrame(
-                {"range": deal(sort_key(columns["anchors"], content), splitters, doc_id), "anchor": columns["anchors"], "start": columns["starts"],
+                {"range": deal(sort_key(columns["anchors"], content), splitters, doc_id, columns["starts"]), "anchor": columns["anchors"], "start": columns["starts"],
                  "strings": columns["strings"], "doc_id": doc_id, "digest": np.repeat(batch["digest"].to_numpy(), counts),
                  "bytes": [raw[i : i + n + LENGTH - 1] for raw, a, b in spans for i, n in zip(a.tolist(), b.tolist())]}
             )

@@ -2,7 +2,7 @@
 
 Each rule is a regular expression.  From it follows a Boolean query over
 trigrams: a text can match only if, for every mandatory part of the pattern,
-it holds all trigrams of one of the part's spellings.  Posting lists of these
+it holds the outer trigrams of one of the part's spellings.  Posting lists of these
 trigrams are intersected to find the candidate documents of each rule, and
 only those are searched with the expression itself.  Rules without a mandatory
 trigram search every text.
@@ -53,17 +53,17 @@ BASE_RULES = [
 ]
 # A private key: the BEGIN line, header fields, base64 lines and the END line, if
 # there is one.  Lines may be quoted, indented, marked up or joined by an escaped
-# line break.  All lines but the last are long, so prose between or after quoted
+# line break.  All lines but the last, and a checksum after it, are long, so prose between or after quoted
 # marker lines stays.  Possessive repeats keep long keys from filling the stack.
-KEY_LABEL = r"(?:[A-Z]+ )*PRIVATE KEY-----"
+KEY_LABEL = r"(?:[A-Z]+ )*PRIVATE KEY(?: BLOCK)?-----"
 KEY_GAP = r"(?:\\[nrt]|<[^<>]{1,20}>|[^A-Za-z0-9/]){0,80}+"
 KEY_END = rf"(?:\\[nrt]|<[^<>]{{1,20}}>|[^A-Za-z0-9-]){{0,80}}+-{{5,6}}END {KEY_LABEL}"
 LAST_LINE = r"[A-Za-z0-9+/]{1,19}+={0,2}+"
 PRIVATE_KEY = (
     rf"-----BEGIN {KEY_LABEL}(?:{KEY_END}"
     rf"|(?:{KEY_GAP}[A-Za-z][A-Za-z-]{{2,30}}: [^\r\n\\]{{0,200}}+){{0,9}}+"
-    rf"(?:{KEY_GAP}[A-Za-z0-9+/]{{20,}}+={{0,2}}+){{1,2000}}+"
-    rf"(?:(?:{KEY_GAP}{LAST_LINE})?{KEY_END}"
+    rf"(?:{KEY_GAP}[A-Za-z0-9+/]{{20,}}+={{0,2}}+)++"
+    rf"(?:(?:{KEY_GAP}{LAST_LINE}){{0,2}}{KEY_END}"
     rf"|(?:\r?\n|\\n|\x20)[^A-Za-z0-9/\r\n]{{0,20}}+{LAST_LINE}(?=[^A-Za-z0-9\x20]|$))?)?"
 )
 # Published formats of further credentials.
@@ -71,6 +71,12 @@ TOKEN_RULES = [
     SecretRule("private_key", PRIVATE_KEY),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
+    SecretRule("github_fine_grained", r"github_pat_[A-Za-z0-9_]{22,}"),
+    SecretRule("google", r"AIza[A-Za-z0-9_-]{35}"),
+    SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
+    SecretRule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    # The password of an address like scheme://user:password@host.
+    SecretRule("address", r"://[^\s:/@]{1,80}:([^\s:/@]{3,200})@", group=1),
 ]
 RULES = BASE_RULES + TOKEN_RULES
 
@@ -111,7 +117,8 @@ def trigram_query(pattern: str) -> list[Clause]:
     clauses, open_parts = [], [""]
 
     def close() -> None:
-        sets = {frozenset(s[i : i + 3] for i in range(len(s) - 2)) for s in open_parts}
+        # The outermost trigrams of a spelling select nearly as well as all of them.
+        sets = {frozenset({s[:3], s[-3:]} if len(s) > 2 else {}) for s in open_parts}
         if frozenset() not in sets:
             clauses.append(frozenset(s for s in sets if not any(other < s for other in sets)))
 

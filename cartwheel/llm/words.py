@@ -21,6 +21,16 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
 
 
+# Scripts that are written without spaces: each character counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TERM = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+"
+
+
+def terms_of(text: Column) -> Column:
+    """The words of a text in lower case, without punctuation."""
+    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
+
+
 def shingle_hashes(words: Column, size: int) -> Column:
     """A 64-bit hash of every ``size`` words in a row; empty if there are fewer."""
 
