@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from cartwheel.functions.dates import ntz_literal
+from cartwheel.operators.kpis import PURCHASE, money, price_as_decimal
 from cartwheel.operators.ml import MAX_COMPONENTS
 
 PC_COLUMNS = [f"pc_{i}" for i in range(1, MAX_COMPONENTS + 1)]
@@ -232,3 +234,34 @@ def pairwise_cluster_stats(long_form: DataFrame) -> DataFrame:
         .select("pair", "cluster", F.col("t.main_category").alias("top_categories"))
     )
     return stats.join(tops, ["pair", "cluster"], "inner")
+
+
+def segment_outcomes(members: DataFrame, events: DataFrame, products: DataFrame, after: str, until: str) -> DataFrame:
+    """Events, purchases and revenue of each segmented user between two instants.
+
+    Events are added up per user before they meet the segments.
+    """
+    at = F.col("timestamp")
+    window = events.where((at > ntz_literal(after)) & (at <= ntz_literal(until))).select("id", "user_id", "event_type", "product_id")
+    bought = F.col("event_type") == PURCHASE
+    per_user = (
+        window.dropDuplicates(["id"])
+        .join(products.select("product_id", "price"), "product_id", "left")
+        .groupBy("user_id")
+        .agg(F.count("*").alias("events"), F.count_if(bought).alias("purchases"), F.sum(F.when(bought, price_as_decimal())).alias("paid"))
+    )
+    return members.join(per_user, "user_id", "left").select(
+        "user_id", "cluster", "segment_name",
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in ("events", "purchases")),
+        money(F.coalesce("paid", F.lit(0))).alias("revenue"),
+    )
+
+
+def outcome_summary(outcomes: DataFrame) -> DataFrame:
+    """Per cluster: users, the share with events, buyers and revenue."""
+    return outcomes.groupBy("cluster", "segment_name").agg(
+        F.count("*").alias("users"),
+        F.avg((F.col("events") > 0).cast("int")).alias("active_share"),
+        F.count_if(F.col("purchases") > 0).alias("buyers"),
+        money(F.sum(F.col("revenue").cast("decimal(18,2)"))).alias("revenue"),
+    )

@@ -20,7 +20,7 @@ from cartwheel.operators import ml, searches, segments
 from cartwheel.operators.segment_model import SegmentModel
 from cartwheel.session import ensure_checkpoint_dir, new_work_dir
 from cartwheel.sources import store
-from cartwheel.sources.tables import read_query_vectors, read_user_searches
+from cartwheel.sources.tables import read_products, read_query_vectors, read_shop_events, read_user_searches
 
 FEATURE_COLUMNS = ["user_id", "searches", "clicks", "click_ratio", "main_category"]
 
@@ -257,3 +257,26 @@ def run_segment_migration(
     return store.read_written(spark, f"{out}/segmented_users").join(
         now.withColumnRenamed("cluster", "cluster_now"), "user_id", "full"
     )
+
+
+def run_segment_outcomes(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = searches.DEFAULT_AS_OF,
+    days: int = 28,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """What the users of each search segment did in the ``days`` after it was made.
+
+    Also writes ``segment_outcomes``: per cluster its users, the share that came back,
+    the buyers and the revenue.  Without searches to segment there is no output.
+    """
+    out = output_dir or new_work_dir(spark, "segment_outcomes")
+    cutoff = (dt.datetime.fromisoformat(as_of) - dt.timedelta(days=days)).isoformat(" ")
+    members = run_segment_users(spark, data_dir, as_of=cutoff, output_dir=out).select("user_id", "cluster", "segment_name")
+    result = segments.segment_outcomes(members, read_shop_events(spark, data_dir), read_products(spark, data_dir), cutoff, as_of)
+    if members.isEmpty():
+        return result
+    result = store.replace_table(result, f"{out}/user_outcomes")
+    store.replace_table(segments.outcome_summary(result), f"{out}/segment_outcomes")
+    return result

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import embeddings
 from cartwheel.plans import reports, segmentation
+from cartwheel.sources.store import read_current
+from cartwheel.sources.tables import read_products, read_shop_events
 
 
 def test_segment_users_names_each_cluster_once(spark, data_dir, out_dir):
@@ -20,6 +22,25 @@ def test_segment_users_names_each_cluster_once(spark, data_dir, out_dir):
     assert written.count() == len(names)
 
 
+def test_segment_outcomes_follow_every_user(spark, small_dir, out_dir):
+    rows = segmentation.run_segment_outcomes(spark, small_dir, output_dir=out_dir).collect()
+    assert len({r.user_id for r in rows}) == len(rows) > 0
+    members = {r.user_id: r.cluster for r in spark.read.parquet(f"{out_dir}/segmented_users").collect()}
+    assert {r.user_id: r.cluster for r in rows} == members
+    window = "timestamp > TIMESTAMP_NTZ '2025-02-01 00:00:00' AND timestamp <= TIMESTAMP_NTZ '2025-03-01 00:00:00'"
+    events = read_shop_events(spark, small_dir).where(window).dropDuplicates(["id"]).toPandas()
+    prices = read_products(spark, small_dir).toPandas().set_index("product_id").price
+    for r in rows:
+        own = events[events.user_id == r.user_id]
+        bought = own[own.event_type == "purchased"]
+        assert (r.events, r.purchases) == (len(own), len(bought))
+        assert r.revenue == pytest.approx(prices.reindex(bought.product_id).sum())
+    summary = read_current(spark, f"{out_dir}/segment_outcomes").collect()
+    assert sum(s.users for s in summary) == len(rows)
+    assert sum(s.revenue for s in summary) == pytest.approx(sum(r.revenue for r in rows))
+    assert segmentation.run_segment_outcomes(spark, small_dir, as_of="2000-01-01 00:00:00").isEmpty()
+
+
 def test_segment_users_stops_on_empty_window(spark, data_dir, out_dir):
     out = segmentation.run_segment_users(spark, data_dir, as_of="2000-01-01 00:00:00", output_dir=out_dir)
     assert out.count() == 0
