@@ -8,6 +8,8 @@ object store), never under a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +29,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpoints go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Work folders made by this process, newest last.
+_made: list[str] = []
 
 
 def build_session(
@@ -81,7 +87,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     ensure_checkpoint_dir(spark)
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    return _made[-1]
+
+
+def remove_work_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`new_work_dir` gave to this process."""
+    if folder not in _made:
+        raise ValueError(f"not a work folder of this run: {folder}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _made.remove(folder)
+
+
+@contextmanager
+def scratch_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete the work folders that are made inside the block once it has ended well."""
+    before = set(_made)
+    yield
+    for folder in set(_made) - before:
+        remove_work_dir(spark, folder)
 
 
 # Lets Spark delete a query's shuffle files when the query has ended.
