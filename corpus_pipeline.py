@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame.  Its
 result is written as Parquet and read again as the next stage's ``docs``, so a
 lost executor repeats one stage at most.  All but the last return the columns
 of ``documents``.
+
+Null and empty texts have too few words and go in the first stage; of repeated rows
+one stays.  Without documents every stage returns an empty table.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.quality import judge
 from cartwheel.llm.secrets import find_secrets, redact
 from cartwheel.llm.tables import default_tokenizer, read_documents
-from cartwheel.session import ensure_checkpoint_dir, new_work_dir
+from cartwheel.session import ensure_checkpoint_dir, new_work_dir, remove_work_dir, scratch_folders
 from cartwheel.sources.tables import table_path
 
 
@@ -64,10 +67,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the whole ``documents`` table."""
-    docs = read_documents(spark, data_dir)
+    """All stages over the whole ``documents`` table; only the last result is kept."""
+    docs, before = read_documents(spark, data_dir), None
     for name, stage in STAGES:
         folder = new_work_dir(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        with scratch_folders(spark):
+            stage(spark, docs, data_dir).write.parquet(folder)
+        if before:
+            remove_work_dir(spark, before)
+        docs, before = spark.read.parquet(folder), folder
     return docs
