@@ -1,9 +1,10 @@
 """Products that the same users bought.
 
-Every user's products form one basket, which the catalogue bounds: it doesn't grow
-with the events.  Equal baskets are counted together, and the pairs of a basket
-are added up in the task that lists them, so what is shuffled is bounded by the
-pairs of the catalogue, not by the users.
+Every user's products form one basket, and equal baskets are counted together.
+An account that buys for many people has a basket of much of the catalogue, whose
+pairs grow with its square.  Baskets are therefore cut into blocks, and each two
+blocks of a basket are a row of their own, dealt over all tasks before the pairs are
+listed.  Pairs are added up in the task that lists them.
 """
 
 from __future__ import annotations
@@ -15,6 +16,21 @@ from cartwheel.operators.kpis import PURCHASE
 
 RELATED = 10
 LEAST_BUYERS = 2
+# Products in a block: a row lists the square of this many pairs at most.
+BLOCK = 64
+
+
+def basket_blocks(baskets: DataFrame, size: int = BLOCK) -> DataFrame:
+    """Rows ``users``, ``left``, ``right`` for each two blocks of each sorted
+    ``basket``, a block with itself included."""
+    last = F.ceil(F.size("basket") / size).cast("int") - 1
+    block = lambda i: F.slice("basket", F.col(i) * size + 1, size)
+    return (
+        baskets.select("users", "basket", last.alias("last"))
+        .select("*", F.explode(F.sequence(F.lit(0), "last")).alias("i"))
+        .select("*", F.explode(F.sequence("i", "last")).alias("j"))
+        .select("users", block("i").alias("left"), block("j").alias("right"))
+    )
 
 
 def related_products(events: DataFrame, products: DataFrame, top: int = RELATED) -> DataFrame:
@@ -31,11 +47,15 @@ def related_products(events: DataFrame, products: DataFrame, top: int = RELATED)
         .groupBy("basket")
         .agg(F.count("*").alias("users"))
     )
-    items = baskets.select("users", "basket", F.posexplode("basket").alias("place", "product_id"))
-    bought_by = items.groupBy("product_id").agg(F.sum("users").alias("own"))
-    following = F.slice("basket", F.col("place") + 2, F.size("basket"))
+    bought_by = baskets.select("users", F.explode("basket").alias("product_id")).groupBy("product_id").agg(F.sum("users").alias("own"))
+    # A stated number of partitions, since the few bytes of blocks would be merged into one.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        items.select("users", "product_id", F.explode(following).alias("related_product_id"))
+        basket_blocks(baskets)
+        .repartition(tasks, "left", "right")
+        .select("users", "right", F.explode("left").alias("product_id"))
+        .select("users", "product_id", F.explode("right").alias("related_product_id"))
+        .where("product_id < related_product_id")
         .groupBy("product_id", "related_product_id")
         .agg(F.sum("users").alias("buyers"))
         .where(F.col("buyers") >= LEAST_BUYERS)
