@@ -5,6 +5,7 @@ who holds the copyright.  All of that is normalised away; what remains is
 hashed and joined to the digests of known texts.  Only whole texts are
 compared: the entire document, a paragraph or line that stands by itself, as
 notices do, or a run of paragraphs, as in a file that begins with its licence.
+In source files a paragraph also ends where a comment does.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ HOLDER_LINE = (
     r"|(?:portions )?copyright:?[\x20\t]++(?!(?:and|are|disclaimers?|doctrines?|holders?|if|interests?|laws?|licenses?|notices?|of|on"
     r"|or|owners?|ownership|permissions?|resulting|statements?|the software|the library|treaty)\b)\S).*$"
 )
+# The last line of a comment: one that begins with a mark before one that doesn't, or
+# one that closes a block.
+LINE_MARK = r"[\x20\t]*+(?:#|//|--|;|%)"
+COMMENT_END = rf"""(?m)^({LINE_MARK}[^\n]*+|[^\n]*(?:\*/|\"{{3}}|'{{3}})[\x20\t]*+)\n(?!{LINE_MARK})"""
 # Names inside the terms, between the words that enclose them, and all addresses
 # of the Free Software Foundation.
 INNER_NAMES = [
@@ -70,6 +75,25 @@ def shipped_texts() -> list[tuple[str, str]]:
     return [(entry["license"], entry["text"]) for entry in map(json.loads, lines)]
 
 
+# Licences that source files name in an SPDX line.
+SPDX_NAMES = [
+    "0BSD", "AGPL-3.0", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC0-1.0", "EPL-2.0", "EUPL-1.2",
+    "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MIT-0", "MPL-2.0", "MS-PL", "PSF-2.0", "Unlicense", "WTFPL", "Zlib",
+]
+CREATIVE_COMMONS = [f"{terms} {version}" for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("3.0", "4.0")]
+
+
+def short_notices() -> list[tuple[str, str]]:
+    """SPDX lines, and the usual notice of each Creative Commons licence."""
+    commons = [(f"CC-{name.replace(' ', '-')}", name) for name in CREATIVE_COMMONS]
+    endings = lambda name: ("", "-only", "-or-later") if "GPL" in name else ("",)
+    spdx = [(name, name + ending) for name in SPDX_NAMES for ending in endings(name)] + [(name, name) for name, _ in commons]
+    verbs = ("Licensed under", "This work is licensed under")
+    return [(name, f"SPDX-License-Identifier: {written}") for name, written in spdx] + [
+        (name, f"{verb} CC {short}.") for name, short in commons for verb in verbs
+    ]
+
+
 # Licence names (SPDX) and their texts or usual notices.
 KNOWN_TEXTS = [
     ("MIT", MIT_TEXT),
@@ -82,8 +106,7 @@ KNOWN_TEXTS = [
     ("ISC", "ISC License\n" + ISC_TEXT),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *short_notices(),
     *shipped_texts(),
 ]
 
@@ -91,7 +114,7 @@ KNOWN_TEXTS = [
 def canonical_lines(text: Column) -> Column:
     """The text in lower case with one spelling, without holders and
     punctuation; line breaks stay."""
-    lower = F.lower(F.coalesce(text, F.lit("")))
+    lower = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COMMENT_END, "$1\n\n")
     spelled = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), SPELLINGS.items(), lower)
     words = F.regexp_replace(F.regexp_replace(spelled, HOLDER_LINE, ""), r"[^\p{L}\p{N}\n]+", " ")
     return reduce(lambda t, pair: F.regexp_replace(t, *pair), INNER_NAMES, words)

@@ -10,7 +10,8 @@ of shingles falls into each; slots that differ between two documents are a lower
 bound on the shingles that only one of them has.  What may still be similar
 enough is confirmed on the full sets.
 
-No group is ever paired up in full.  Equal sets are one representative.  Each
+No group is ever paired up in full.  Equal sets are one representative, and their
+other documents only take over its group in the end.  Each
 representative is first compared with the most similar of its buckets' leaders,
 which joins most of a large group; then only members of one bucket that are
 still apart are compared.  Candidates are not capped.  A pair at exactly 0.8
@@ -39,6 +40,8 @@ BANDS, BAND_MINIMA = 40, 5
 MIN_ESTIMATE = 0.6
 # Ids sent to every executor to pick texts before they are shuffled; more are joined.
 BROADCAST_IDS = 2_000_000
+# Parts that the copies of one set are dealt into, so that no task gets them all.
+COPY_PARTS = 1000
 # Shingles hashed at a time, so that a very long text needs little memory.
 BLOCK = 1 << 14
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, size=(2, MINIMA), dtype=np.uint64)
@@ -191,9 +194,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILARITY_P
     signed = spark.read.parquet(folder)
 
     # Equal sets: the smallest id stands for all.
-    known = signed.where("doc_id is not null and digest is not null")
-    first = known.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    same = known.join(first, "digest").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("part")
+    known = signed.where("doc_id is not null and digest is not null").select("*", part)
+    parts = known.groupBy("digest", "part").agg(F.min("doc_id").alias("least"))
+    first = parts.groupBy("digest").agg(F.min("least").alias("first_id"))
+    # An id with several sets ties them together.
+    text_hash = F.xxhash64("digest")
+    repeated = known.groupBy("doc_id").agg(F.min(text_hash).alias("low"), F.max(text_hash).alias("high")).where("low <> high")
+    tied = known.join(repeated, "doc_id").join(first, "digest").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     stand_ins = known.join(first.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
 
     sketches = stand_ins.select("doc_id", *SKETCHES)
@@ -226,8 +234,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = SIMILARITY_P
     more = across.select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
     links = links.union(confirm(more.checkpoint(), docs, words, percent))
 
-    groups = components(links.union(same))
-    found = signed.select("doc_id", "n_shingles").dropDuplicates(["doc_id", "n_shingles"]).join(groups, F.col("doc_id") == F.col("id"), "left")
+    groups = components(links.union(tied))
+    sets = first.join(groups, F.col("first_id") == F.col("id"), "left").select("digest", F.coalesce("component", "first_id").alias("component"))
+    by_part = parts.join(sets, "digest").select("digest", "part", "component")
+    placed = known.join(by_part, ["digest", "part"]).where("doc_id <> component").select("doc_id", "component").distinct()
+    found = signed.select("doc_id", "n_shingles").dropDuplicates(["doc_id", "n_shingles"]).join(placed, "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return found.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
