@@ -6,7 +6,7 @@ A store is a folder on a file system that all machines share:
                    2 bytes each if the vocabulary fits and 4 bytes otherwise
 ``<shard>.index``  the documents' keys and places in that file, and a minimal
                    perfect hash over the keys with stored fingerprints
-``shards``         a Parquet table with one row per shard
+``shards``         a Parquet table with one row per shard and its range of keys
 
 Documents lie in ascending key order across the shards.  Every write attempt
 of a shard has files of its own, and only the rows that Spark commits to
@@ -24,7 +24,7 @@ import numpy as np
 import pandas as pd
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import default_tokenizer, read_documents
@@ -44,6 +44,12 @@ def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
+def _ranges(begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The whole numbers of all ranges, one range after another."""
+    counts = (ends - begins).clip(0)
+    return np.arange(counts.sum()) + np.repeat(begins - np.cumsum(counts) + counts, counts)
+
+
 @dataclass
 class KeyIndex:
     """Minimal perfect hash from n distinct keys to n slots.
@@ -139,11 +145,38 @@ class Shard:
         row = int(self.index.find(np.array([key]))[0])
         return None if row < 0 else self.ids_at(row)
 
-    def documents(self) -> Iterator[np.ndarray]:
-        """The ids of all documents in order, as 4-byte numbers."""
-        with self._files.open_input_stream(f"{self._path}.ids") as file:
-            for size in np.diff(self.begins):
-                yield np.frombuffer(file.read(int(size) * self._width), f"<u{self._width}").astype("<u4")
+    def rows_of(self, keys: np.ndarray) -> np.ndarray:
+        """All rows of the given distinct keys, in order; equal keys lie side by side."""
+        found = self.index.find(keys)
+        # A fingerprint can match by chance; the stored key can't.
+        found = np.sort(found[(found >= 0) & (self.keys[found] == keys)])
+        return _ranges(found, np.searchsorted(self.keys[self.nulls :], self.keys[found], "right") + self.nulls)
+
+    def read_rows(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+        """Batches of ascending ``rows`` with their ids as 4-byte numbers; neighbours are read at once."""
+        read, ids, held = [], [], 0
+        with self._files.open_input_file(f"{self._path}.ids") as file:
+            for run in np.split(rows, np.flatnonzero(np.diff(rows) != 1) + 1):
+                while len(run):
+                    sizes = (self.begins[run + 1] - self.begins[run[0]]) * self._width
+                    part = run[: max(1, int(np.searchsorted(sizes, READ_BATCH_BYTES, "right")))]
+                    file.seek(int(self.begins[part[0]]) * self._width)
+                    raw = np.frombuffer(file.read(int(sizes[len(part) - 1])), f"<u{self._width}").astype("<u4")
+                    ids += [x.tobytes() for x in np.split(raw, self.begins[part[1:]] - self.begins[part[0]])]
+                    read.append(part)
+                    held += raw.nbytes
+                    if held >= READ_BATCH_BYTES:
+                        yield np.concatenate(read), ids
+                        read, ids, held = [], [], 0
+                    run = run[len(part) :]
+        if read:
+            yield np.concatenate(read), ids
+
+
+def _key_columns() -> list[Column]:
+    """The key, and whether it is missing: among nulls pandas would round large keys."""
+    key = F.col("doc_id").cast("long")
+    return [F.coalesce(key, F.lit(0)).alias("doc_id"), key.isNull().alias("missing")]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -165,8 +198,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         end = np.array([end_id], dtype=f"<u{width}").tobytes()
         with files.open_output_stream(f"{root}/{name}.ids") as out:
             for batch in batches:
-                nulls += int(batch["doc_id"].isna().sum())
-                keys.append(batch["doc_id"].fillna(0).to_numpy(dtype=np.int64))
+                nulls += int(batch["missing"].sum())
+                keys.append(batch["doc_id"].to_numpy(dtype=np.int64))
                 for text in batch["text"]:
                     ids = encode_whole(encoder, text)
                     sizes.append(len(ids) + 1)
@@ -185,50 +218,63 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     # Ties go by the text's hash, so that one key's rows can spread over shards.
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
     schema = "shard int, name string, n_docs bigint, n_tokens bigint, first_key bigint, last_key bigint"
-    ordered.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(write, schema).write.parquet(
-        f"{folder}/shards"
-    )
+    ordered.select(*_key_columns(), "text").mapInPandas(write, schema).write.parquet(f"{folder}/shards")
     return docs.sparkSession.read.schema(schema).parquet(f"{folder}/shards")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document of a store, read from its files.
+def find_documents(keys: DataFrame, folder: str) -> DataFrame:
+    """The stored documents whose keys are in the column ``doc_id`` of ``keys``.
 
-    Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``,
-    ``ids`` (little-endian 4-byte numbers) and ``indexed``: whether looking the
-    key up leads to this row.
+    A key leads to the shards whose range of keys holds it, and there through the
+    index to its place.  Every row of a repeated key is found, and a null finds the
+    rows without a key; unknown keys find nothing.  Asking twice gives one answer.
+    Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and
+    ``ids`` (little-endian 4-byte numbers).
     """
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    spark = keys.sparkSession
+    # One row per written file, so as few as there are write tasks.
+    shards = spark.read.parquet(f"{folder}/shards").orderBy("shard").toPandas()
+    names = shards["name"].to_numpy()
+    before = np.concatenate([[0], np.cumsum(shards["n_tokens"].to_numpy(dtype=np.int64))])
+    keyed = np.flatnonzero(shards["last_key"].notna())
+    firsts, lasts = (shards[c].iloc[keyed].to_numpy(dtype=np.int64) for c in ("first_key", "last_key"))
+    # Rows without a key come first, so they end in the first shard that has keys.
+    unkeyed = np.arange(keyed[0] + 1 if len(keyed) else len(names))
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            missing = batch["missing"].to_numpy(dtype=bool)
+            wanted = batch["doc_id"].to_numpy(dtype=np.int64)[~missing]
+            low, high = np.searchsorted(lasts, wanted, "left"), np.searchsorted(firsts, wanted, "right")
+            yield pd.DataFrame({"shard": keyed[_ranges(low, high)], "doc_id": np.repeat(wanted, (high - low).clip(0)), "missing": False})
+            if missing.any():
+                yield pd.DataFrame({"shard": unkeyed, "doc_id": 0, "missing": True})
+
+    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, shard = None, None
         for batch in batches:
-            for name, before in zip(batch["name"], batch["before"]):
-                shard = Shard(folder, name)
-                found = shard.index.find(shard.keys)
-                rows, held = [], 0
-                for i, ids in enumerate(shard.documents()):
-                    key = None if i < shard.nulls else int(shard.keys[i])
-                    rows.append((key, int(before + shard.begins[i]), len(ids), ids.tobytes(), key is not None and found[i] == i))
-                    held += ids.nbytes
-                    if held > READ_BATCH_BYTES:
-                        yield table(rows)
-                        rows, held = [], 0
-                if rows:
-                    yield table(rows)
-
-    def table(rows: list[tuple]) -> pd.DataFrame:
-        out = pd.DataFrame(rows, columns=["doc_id", "start", "n_tokens", "ids", "indexed"])
-        return out.astype({"doc_id": "Int64"})
-
-    shards = spark.read.parquet(f"{folder}/shards")
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    placed = shards.select("name", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("before"))
-    one_each = placed.repartition(max(1, shards.count()))
-    return one_each.mapInPandas(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary, indexed boolean")
+            for at, group in batch.groupby("shard"):
+                if at != number:
+                    number, shard = at, Shard(folder, names[at])
+                missing = group["missing"].to_numpy(dtype=bool)
+                rows = shard.rows_of(group["doc_id"].to_numpy(dtype=np.int64)[~missing])
+                if missing.any():
+                    rows = np.concatenate([np.arange(shard.nulls), rows])
+                for part, ids in shard.read_rows(rows):
+                    key = pd.Series(shard.keys[part], dtype="Int64").mask(part < shard.nulls)
+                    sizes = shard.begins[part + 1] - shard.begins[part]
+                    yield pd.DataFrame({"doc_id": key, "start": before[at] + shard.begins[part], "n_tokens": sizes, "ids": ids})
+
+    wanted = keys.select(*_key_columns()).distinct()
+    placed = wanted.mapInPandas(locate, "shard int, doc_id bigint, missing boolean")
+    # A shard's keys meet in one task, which opens it once.
+    by_shard = placed.repartition(max(1, len(names)), "shard").sortWithinPartitions("shard", F.desc("missing"), "doc_id")
+    return by_shard.mapInPandas(fetch, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def run_token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Write all documents as token files, and describe what the files hold."""
+    """Write all documents as token files, and look each one up in them."""
     folder = new_work_dir(spark, "token-files")
-    write_token_files(read_documents(spark, data_dir), folder, tokenizer or default_tokenizer())
-    stored = read_token_files(spark, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "indexed")
+    docs = read_documents(spark, data_dir)
+    write_token_files(docs, folder, tokenizer or default_tokenizer())
+    return find_documents(docs, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
