@@ -85,6 +85,15 @@ def test_event_joins_keep_every_row(spark):
     assert counts == {"inner": 998, "left": 1000, "left_semi": 998}
 
 
+@pytest.mark.parametrize(
+    "job", [lambda spark, folder: store.accepted_events(spark, folder)[0], kpi.run_kpi_cube, cohort.run_week_offsets]
+)
+def test_repeated_users_are_not_broadcast(spark, small_dir, job):
+    # The users' own file is far below the broadcast threshold.
+    joins = re.findall(r"\n\(\d+\) (\w+Join)[^\n]*\nLeft keys \[2\]: \[user_id#\d+, _slot#\d+L\]", plan_text(job(spark, small_dir)))
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_weekly_layout_saves_the_pair_shuffle(spark, small_dir, tmp_path):
     import datetime as dt
 
