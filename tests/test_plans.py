@@ -10,6 +10,8 @@ import pytest
 
 from cartwheel.operators.joins import join_users
 from cartwheel.plans import cohort, kpi, search, store
+from cartwheel.sources import merge
+from cartwheel.sources.tables import read_shop_events
 
 
 def plan_text(df) -> str:
@@ -94,6 +96,12 @@ def test_repeated_users_are_not_broadcast(spark, small_dir, job):
     assert joins and set(joins) == {"SortMergeJoin"}
 
 
+def test_stored_ids_are_not_broadcast(spark, small_dir):
+    events = read_shop_events(spark, small_dir)
+    plan = plan_text(merge.unstored(events, events.where("id < 100"), 0, 10_000))
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_weekly_layout_saves_the_pair_shuffle(spark, small_dir, tmp_path):
     import datetime as dt
 
