@@ -1,10 +1,9 @@
 """Violation counts of the store's key, not-null and reference rules.
 
 Each feed's null counts come from one aggregate.  Repeated event ids are counted
-with bitmaps: ids are numbers given out one after the other, so every task turns its
-rows into a few bitmaps, and only these are shuffled.  The two reference rules count
-the events of each key and anti-join these counts with the distinct keys of the
-dimensions.  The result always has all thirteen rows.
+in blocks of 64 numbers, each a count and one bit per id: ids are given out one after
+the other, so a task's rows fill few blocks, and only these are kept and shuffled.  The two reference rules count
+the events of each key and join these counts to the distinct keys of the dimensions.  The result always has all thirteen rows.
 """
 
 from __future__ import annotations
@@ -22,19 +21,11 @@ NOT_NULL = {
 }
 
 
-# Ids per bitmap of 4 KB; sparser ids than one in 64 are cheaper to shuffle themselves.
-SPARSE = 64
-
-
 def repeated_numbers(df: DataFrame, key: str) -> DataFrame:
     """``violations``: rows of a whole-number key beyond the first of each value."""
-    rows, low, high = df.agg(F.count(key), F.min(key), F.max(key)).first()
-    if rows and high - low > SPARSE * rows:
-        return df.agg((F.count("*") - F.count_distinct(key)).alias("violations"))
-    marked = df.groupBy(F.bitmap_bucket_number(key)).agg(
-        F.count("*").alias("rows"), F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("ids")
-    )
-    return marked.agg(F.coalesce(F.sum(F.col("rows") - F.col("ids")), F.lit(0)).alias("violations"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(key).bitwiseAND(F.lit(63)).cast("int"))
+    marked = df.groupBy(F.shiftright(key, 6)).agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(bit)).alias("ids"))
+    return marked.agg(F.coalesce(F.sum(F.col("rows") - F.coalesce("ids", F.lit(0))), F.lit(0)).alias("violations"))
 
 
 def _key_rows(table: str, df: DataFrame) -> DataFrame:
@@ -61,9 +52,10 @@ def _null_rows(table: str, df: DataFrame) -> DataFrame:
 
 
 def _orphans(events: DataFrame, dim: DataFrame, column: str) -> DataFrame:
-    keys = dim.select(column).distinct()
+    # Not an anti-join: Spark would move it below the counts and sort single events.
+    keys = dim.select(column).distinct().withColumn("known", F.lit(True))
     per_key = events.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n"))
-    missing = per_key.join(keys, column, "left_anti")
+    missing = per_key.join(keys, column, "left").where("known IS NULL")
     return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(
         F.lit("shop_events").alias("table_name"), F.lit("foreign_key").alias("rule"),
         F.lit(column).alias("column_name"), F.col("violations").cast("long"),

@@ -102,6 +102,12 @@ def test_stored_ids_are_not_broadcast(spark, small_dir):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_audit_never_sorts_single_events(spark, small_dir):
+    plan = store.run_constraint_audit(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
+    assert "SortAggregate" not in plan_text(store.run_constraint_audit(spark, small_dir))
+
+
 def test_weekly_layout_saves_the_pair_shuffle(spark, small_dir, tmp_path):
     import datetime as dt
 
