@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import month_label
+from cartwheel.operators.deliveries import one_per_id
 from cartwheel.operators.kpis import PURCHASE, money, price_as_decimal
 from cartwheel.operators.searches import UNKNOWN_CATEGORY, VALID_SEARCHES_SQL, behaviour, fine_counts
 
@@ -43,7 +44,7 @@ def user_sessions(searches: DataFrame, events: DataFrame) -> DataFrame:
     """
     event = F.col("timestamp").isNotNull()
     bought = F.coalesce(F.col("event_type") == F.lit(PURCHASE), F.lit(False)).cast("long")
-    once = events.where(event).select("id", "user_id", "timestamp", bought.alias("bought")).dropDuplicates(["id"])
+    once = one_per_id(events.where(event).select("id", "user_id", "timestamp", bought.alias("bought")))
     actions = searches.selectExpr("user_id", "timestamp", "1L AS searches", "0L AS events", "0L AS purchases").unionAll(
         once.selectExpr("user_id", "timestamp", "0L", "1L", "bought")
     )
@@ -99,8 +100,7 @@ def customer_profiles(shoppers: DataFrame, events: DataFrame, products: DataFram
     users = shoppers.where("user_id IS NOT NULL").select("user_id", "signup_date", "country").dropDuplicates(["user_id"])
     bought = F.col("event_type") == F.lit(PURCHASE)
     shop = (
-        events.select("id", "user_id", "event_type", "product_id", "timestamp")
-        .dropDuplicates(["id"])
+        one_per_id(events.select("id", "user_id", "event_type", "product_id", "timestamp"))
         .join(_priced(products), "product_id", "left")
         .groupBy("user_id")
         .agg(

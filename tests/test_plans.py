@@ -9,7 +9,7 @@ import re
 import pytest
 
 from cartwheel.operators.joins import join_users
-from cartwheel.plans import cohort, kpi, search, store
+from cartwheel.plans import cohort, customers, kpi, search, store
 from cartwheel.sources import merge
 from cartwheel.sources.tables import read_shop_events
 
@@ -96,6 +96,14 @@ def test_repeated_users_are_not_broadcast(spark, small_dir, job):
     assert joins and set(joins) == {"SortMergeJoin"}
 
 
+@pytest.mark.parametrize("job", [customers.run_user_sessions, kpi.run_kpi_cube, kpi.run_kpi_revisions, customers.run_customer_profiles])
+def test_reading_tasks_do_not_sort_events_to_find_copies(spark, small_dir, job):
+    # A sort by id in the stage that reads the feed would hold a task's whole share.
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(id#\d+L, ", line)]
+    assert dealt and all("REPARTITION_BY_COL" in line for line in dealt)
+
+
 def test_stored_ids_are_not_broadcast(spark, small_dir):
     events = read_shop_events(spark, small_dir)
     plan = plan_text(merge.unstored(events, events.where("id < 100"), 0, 10_000))
