@@ -130,6 +130,15 @@ def test_weekly_layout_writes_a_bucket_of_a_week_once(spark, small_dir, out_dir)
     assert files.agg(F.max("count")).first()[0] <= 2
 
 
+def test_a_busy_week_is_dealt_over_several_tasks(spark, out_dir):
+    events = spark.range(1_500_000).selectExpr(
+        "id", "concat('u', id % 1000) AS user_id", "'viewed' AS event_type", "'p' AS product_id", "TIMESTAMP_NTZ '2024-01-09 12:00:00' AS timestamp"
+    )
+    stored = layouts.write_weekly_layout(spark, events, f"{out_dir}/busy", "weekly_busy_test")
+    written = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+    assert sum(written) == 1_500_000 and max(written) < 1_000_000
+
+
 def test_purchase_layout_files_follow_product_order(spark, small_dir, out_dir):
     layouts.write_purchase_layout(spark, read_shop_events(spark, small_dir), f"{out_dir}/p2", "typed_order_test")
     rows = layouts.read_event_type(spark, "typed_order_test", "viewed").select(
