@@ -88,7 +88,8 @@ def test_event_joins_keep_every_row(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [lambda spark, folder: store.accepted_events(spark, folder)[0], kpi.run_kpi_cube, cohort.run_week_offsets]
+    "job",
+    [lambda spark, folder: store.accepted_events(spark, folder)[0], kpi.run_kpi_cube, cohort.run_week_offsets, cohort.run_repeat_purchase_rate],
 )
 def test_repeated_users_are_not_broadcast(spark, small_dir, job):
     # The users' own file is far below the broadcast threshold.
